@@ -9,15 +9,21 @@ without a member, so it stays visible downstream instead of stopping the job.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from headway.schemas import FEED_MEMBERS
 
 MEMBERS_SCHEMA = "path string, file_name string, bytes long, content string, error string"
+# The functions below run inside Python workers.  Shipping this module by
+# value lets executors run them without the package installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FIELDS = [
     ("path", pa.string()),
     ("file_name", pa.string()),

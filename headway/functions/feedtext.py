@@ -18,6 +18,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,10 @@ RECORDS_SCHEMA = (
 HEADERS_SCHEMA = "ingestion_date date, file_name string, header array<string>"
 _BATCH_ROWS = 8192
 
+# The functions below run inside Python workers.  Shipping this module by
+# value lets executors run them without the package installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 csv.field_size_limit(sys.maxsize)
 
 

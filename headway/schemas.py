@@ -41,6 +41,18 @@ RAW_TELEMETRY_COLUMNS = PAYLOAD_FIELDS + [
     "ingest_hour",
 ]
 
+# Raw telemetry lake as stored: arrival keys are 'yyyy-MM-dd' and 'HH' text.
+RAW_TELEMETRY = T.StructType(
+    PAYLOAD.fields
+    + [
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("delay_status", T.StringType()),
+        T.StructField("ingest_time", T.TimestampType()),
+        T.StructField("ingest_date", T.StringType()),
+        T.StructField("ingest_hour", T.StringType()),
+    ]
+)
+
 # Delay fact table, partitioned by service_date.
 FACTS = T.StructType(
     [
