@@ -114,18 +114,16 @@ GROUP BY value HAVING count(*) >= 2
 """
 
 VEHICLE_LAST_POSITION_SQL = DECODED + """
-SELECT vehicle_id,
-       arg_max(route_id, (event_time, arrival, "partition", "offset")) AS route_id,
-       max(event_time) AS event_time,
-       arg_max(lat, (event_time, arrival, "partition", "offset")) AS lat,
-       arg_max(lon, (event_time, arrival, "partition", "offset")) AS lon,
-       arg_max(speed_kmh, (event_time, arrival, "partition", "offset")) AS speed_kmh,
-       arg_max(delay_seconds, (event_time, arrival, "partition", "offset")) AS delay_seconds,
-       arg_max(occupancy, (event_time, arrival, "partition", "offset")) AS occupancy
-FROM obs
-WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
-  AND NOT (lat = 0 AND lon = 0)
-GROUP BY vehicle_id
+, ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY vehicle_id
+        ORDER BY event_time DESC, arrival DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM obs
+    WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL AND lat IS NOT NULL
+      AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)
+)
+SELECT vehicle_id, route_id, event_time, lat, lon, speed_kmh, delay_seconds, occupancy
+FROM ranked WHERE rn = 1
 """
 
 DETECT_ROUTE_DISRUPTIONS_SQL = DECODED + """

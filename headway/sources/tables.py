@@ -25,9 +25,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has cores.
+
+    Payload decoding is CPU-bound, so a table stored as one or two large
+    row groups would otherwise be decoded by one or two tasks.  A scan of a
+    large table already has far more splits than cores and is left alone:
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def telemetry_records(spark: SparkSession, root: str) -> DataFrame:
     """The retained telemetry topic: key, value, topic, partition, offset, timestamp."""
-    return read_table(spark, root, TELEMETRY)
+    return spread_small_scan(read_table(spark, root, TELEMETRY), ["partition", "offset"])
 
 
 def delay_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from headway.functions.delays import SEVERE_SECONDS
 from headway.operators.telemetry import observations
 
 WINDOW = "15 minutes"
-GRACE = F.expr("INTERVAL 1 HOUR")
+GRACE = "INTERVAL 1 HOUR"
 ALERT_COLUMNS = ["route_id", "window_start", "window_end", "observations", "severe", "severe_share"]
 ALERT_SCHEMA = (
     "route_id string, window_start timestamp, window_end timestamp, "
@@ -45,7 +45,7 @@ def counted_records(records: DataFrame) -> DataFrame:
         "arrival",
         "delay_seconds",
     )
-    return keyed.where(F.col("arrival") <= F.col("window_end") + GRACE)
+    return keyed.where(F.col("arrival") <= F.col("window_end") + F.expr(GRACE))
 
 
 def _alert_filter(min_obs: int, threshold: float):
