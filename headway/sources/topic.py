@@ -40,14 +40,25 @@ def read_topic_batch(spark: SparkSession, servers: str, topic: str) -> DataFrame
     )
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_retained_topic(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A retained topic table under ``root`` read as a file stream from its first record."""
-    schema = spark.read.parquet(table_path(root, TELEMETRY)).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{TELEMETRY}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    """A retained topic table under ``root`` read as a file stream from its first record.
+
+    The table may be a folder of Parquet files (new files are picked up as
+    they land) or a single Parquet file.
+    """
+    path = table_path(root, TELEMETRY)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    # A file stream watches a folder: watch the parent, keep only this file.
+    return reader.option("pathGlobFilter", f"{TELEMETRY}.parquet").parquet(root)
