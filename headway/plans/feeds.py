@@ -16,6 +16,7 @@ from headway.operators import feeds
 from headway.operators.telemetry import observations
 from headway.functions import timekeys
 from headway.schemas import FEED_MEMBERS
+from headway.sinks.parquet import overwrite_partitioned, overwrite_snapshot
 from headway.sources.tables import feed_archives, landed_feed_files, telemetry_records
 
 
@@ -76,6 +77,19 @@ def curate_calendar_history(spark: SparkSession, root: str) -> DataFrame:
     return feeds.curate(landed, "calendar.txt", None)
 
 
+def write_calendar_history(calendar: DataFrame, path: str) -> None:
+    """Store calendars by ingestion_date, replacing only the snapshots written."""
+    overwrite_partitioned(calendar, path, ["ingestion_date"], dynamic=True)
+
+
+def write_feed_table(table: DataFrame, file_name: str, path: str) -> None:
+    """Replace one curated table: the calendar partitioned by ingestion_date, the others whole."""
+    if file_name == "calendar.txt":
+        overwrite_partitioned(table, path, ["ingestion_date"])
+    else:
+        overwrite_snapshot(table, path)
+
+
 def parse_feed_dates(spark: SparkSession, root: str) -> DataFrame:
     return feeds.parse_dates(landed_feed_files(spark, root))
 
@@ -185,18 +199,18 @@ def telemetry_position_outliers(spark: SparkSession, root: str, snapshot_date=No
                                 margin_degrees: float = 0.05) -> DataFrame:
     """Telemetry positions outside the stops' bounding box widened by ``margin_degrees``.
 
-    The box is one aggregate row, used as scalar subqueries in the filter.
+    The box is one aggregate row of the stops (four numbers), computed first
+    and applied as literal bounds, so the telemetry scan is a plain filter.
     """
     landed = landed_feed_files(spark, root)
     day = _snapshot(landed, "stops.txt", snapshot_date)
     stops = feeds.curate(landed, "stops.txt", day, typed=True)
-    box = stops.agg(
-        (F.min("stop_lat") - margin_degrees).alias("lat_lo"),
-        (F.max("stop_lat") + margin_degrees).alias("lat_hi"),
-        (F.min("stop_lon") - margin_degrees).alias("lon_lo"),
-        (F.max("stop_lon") + margin_degrees).alias("lon_hi"),
-    )
-    lat_lo, lat_hi, lon_lo, lon_hi = (box.select(c).scalar() for c in box.columns)
+    lat_lo, lat_hi, lon_lo, lon_hi = stops.agg(
+        F.min("stop_lat") - margin_degrees,
+        F.max("stop_lat") + margin_degrees,
+        F.min("stop_lon") - margin_degrees,
+        F.max("stop_lon") + margin_degrees,
+    ).first()
     obs = observations(telemetry_records(spark, root), keep=["partition", "offset"])
     inside = F.col("lat").between(lat_lo, lat_hi) & F.col("lon").between(lon_lo, lon_hi)
     return obs.where(

@@ -121,11 +121,21 @@ def restamp_facts_local_time(spark: SparkSession, root: str, tz: str = "UTC") ->
     return facts_ops.restamp_local_time(delay_facts(spark, root), tz)
 
 
+def write_restamped_facts(facts: DataFrame, path: str) -> None:
+    """Store re-keyed facts partitioned by their new service_date."""
+    overwrite_partitioned(facts, path, ["service_date"])
+
+
 def dedupe_fact_reappends(spark: SparkSession, root: str) -> DataFrame:
     """The fact table without the copies that later runs appended again."""
     return facts_ops.dedupe_reappends(delay_facts(spark, root))
 
 
+def write_repaired_facts(facts: DataFrame, path: str) -> None:
+    """Store the repaired fact table at a new location, partitioned by service_date."""
+    overwrite_partitioned(facts, path, ["service_date"])
+
+
 def route_performance_repaired(spark: SparkSession, root: str) -> DataFrame:
     """Hourly route performance as if no run had re-appended old facts.
 

@@ -19,10 +19,11 @@ from headway.functions.archives import unpack_archives
 from headway.operators import feeds, performance
 from headway.operators.facts import facts_from_observations
 from headway.operators.telemetry import observations
+from headway.plans.feeds import write_feed_table
 from headway.plans.performance import performance_for_dates
 from headway.schemas import FACTS, FEED_MEMBERS, FEED_TABLES, PERFORMANCE_COLUMNS
 from headway.session import fresh_dir
-from headway.sinks.parquet import overwrite_partitioned, overwrite_snapshot
+from headway.sinks.parquet import overwrite_partitioned
 from headway.sources.tables import delay_facts, feed_archives, landed_feed_files, read_fact_lake
 from headway.sources.topic import stream_retained_topic
 
@@ -144,11 +145,7 @@ def write_curated_snapshot(landed: DataFrame, snapshot_date, out_root: str) -> D
     for member in FEED_MEMBERS:
         name = FEED_TABLES[member]
         path = f"{out_root}/{name}"
-        table = feeds.curate(landed, member, day)
-        if member == "calendar.txt":
-            overwrite_partitioned(table, path, ["ingestion_date"])
-        else:
-            overwrite_snapshot(table, path)
+        write_feed_table(feeds.curate(landed, member, day), member, path)
         summaries.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "rows", F.lit(day).alias("ingestion_date"))

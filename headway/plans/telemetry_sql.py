@@ -143,7 +143,83 @@ HAVING count(delay_seconds) >= 5
    AND count(*) FILTER (WHERE delay_seconds > 300) / count(delay_seconds) >= 0.5
 """
 
+BACKFILL_RAW_TELEMETRY_SQL = DECODED + """
+SELECT "partition", "offset", vehicle_id, route_id, "timestamp", lat, lon, speed_kmh,
+       delay_seconds, occupancy, event_time,
+       CASE WHEN delay_seconds > 300 THEN 'SEVERE' WHEN delay_seconds > 60 THEN 'MINOR'
+            ELSE 'ON_TIME' END AS delay_status,
+       arrival AS ingest_time, strftime(arrival, '%Y-%m-%d') AS ingest_date,
+       strftime(arrival, '%H') AS ingest_hour
+FROM obs
+"""
+
+# Facts without ingestion_ts, which is the run's start time.
+DELAY_FACTS_WITHOUT_RUN_TIME_SQL = DECODED + """
+SELECT vehicle_id, route_id, event_time, CAST(event_time AS DATE) AS service_date,
+       CAST(hour(event_time) AS INTEGER) AS service_hour, delay_seconds,
+       CASE WHEN delay_seconds >= 300 THEN 'SEVERE' WHEN delay_seconds >= 60 THEN 'MINOR'
+            WHEN delay_seconds >= 0 THEN 'ON_TIME' ELSE 'EARLY' END AS delay_status,
+       CASE WHEN delay_seconds >= 60 THEN 1 ELSE 0 END AS is_delayed,
+       speed_kmh, occupancy
+FROM obs
+"""
+
+# A field is at fault when present, not null and not of a fitting JSON type
+# (or out of range); text fields accept any value.
+QUARANTINE_SQL = r"""
+WITH src AS (
+    SELECT "partition", "offset", "timestamp" AS arrival, value,
+           TRY(decode(value)) AS raw_text
+    FROM telemetry_messages
+), parsed AS (
+    SELECT *, CASE WHEN raw_text IS NOT NULL AND json_valid(raw_text)
+                    AND json_type(raw_text) = 'OBJECT' THEN CAST(raw_text AS JSON) END AS j
+    FROM src
+)
+SELECT "partition", "offset", arrival, raw_text
+FROM parsed
+WHERE value IS NULL OR j IS NULL
+   OR (json_type(j, '$.timestamp') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+       OR TRY_CAST(CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                        THEN j ->> '$.timestamp' END AS BIGINT) IS NULL
+          AND json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT'))
+   OR json_type(j, '$.lat') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+   OR json_type(j, '$.lon') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+   OR (json_type(j, '$.speed_kmh') NOT IN ('NULL')
+       AND TRY_CAST(CASE WHEN json_type(j, '$.speed_kmh') IN ('BIGINT', 'UBIGINT')
+                         THEN j ->> '$.speed_kmh' END AS INTEGER) IS NULL)
+   OR (json_type(j, '$.delay_seconds') NOT IN ('NULL')
+       AND TRY_CAST(CASE WHEN json_type(j, '$.delay_seconds') IN ('BIGINT', 'UBIGINT')
+                         THEN j ->> '$.delay_seconds' END AS INTEGER) IS NULL)
+   OR (json_type(j, '$.occupancy') NOT IN ('NULL')
+       AND TRY_CAST(CASE WHEN json_type(j, '$.occupancy') IN ('BIGINT', 'UBIGINT')
+                         THEN j ->> '$.occupancy' END AS INTEGER) IS NULL)
+"""
+
+QUALITY_BY_HOUR_SQL = DECODED + """
+, ordered AS (
+    SELECT *, CASE WHEN value IS NOT NULL THEN row_number() OVER (
+                  PARTITION BY value ORDER BY arrival, "partition", "offset") END AS nth
+    FROM obs
+)
+SELECT date_trunc('hour', arrival) AS arrival_hour,
+       count(*) AS records,
+       count(*) FILTER (WHERE vehicle_id IS NULL AND route_id IS NULL AND "timestamp" IS NULL
+                          AND lat IS NULL AND lon IS NULL AND speed_kmh IS NULL
+                          AND delay_seconds IS NULL AND occupancy IS NULL) AS unreadable,
+       count(*) FILTER (WHERE route_id IS NULL) AS null_route,
+       count(*) FILTER (WHERE delay_seconds IS NULL) AS null_delay,
+       count(*) FILTER (WHERE "timestamp" IS NOT NULL AND event_time IS NULL) AS bad_epoch,
+       count(*) FILTER (WHERE epoch_us(arrival) - epoch_us(event_time) > 600000000) AS late,
+       count(*) FILTER (WHERE event_time > arrival) AS ahead,
+       count(*) FILTER (WHERE nth > 1) AS repeated
+FROM ordered GROUP BY 1
+"""
+
 ORACLES = {
+    "backfill_raw_telemetry": BACKFILL_RAW_TELEMETRY_SQL,
+    "quarantine_malformed_telemetry": QUARANTINE_SQL,
+    "telemetry_quality_by_hour": QUALITY_BY_HOUR_SQL,
     "decode_telemetry": DECODE_TELEMETRY_SQL,
     "telemetry_event_time": TELEMETRY_EVENT_TIME_SQL,
     "local_service_day": LOCAL_SERVICE_DAY_UTC_SQL,

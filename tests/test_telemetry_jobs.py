@@ -19,9 +19,19 @@ CASES = [
     (jobs.late_event_filing, sql.LATE_EVENT_FILING_SQL),
     (jobs.duplicate_messages, sql.DUPLICATE_MESSAGES_SQL),
     (streams.detect_route_disruptions, sql.DETECT_ROUTE_DISRUPTIONS_SQL),
+    (jobs.backfill_raw_telemetry, sql.BACKFILL_RAW_TELEMETRY_SQL),
+    (jobs.quarantine_malformed_telemetry, sql.QUARANTINE_SQL),
+    (jobs.telemetry_quality_by_hour, sql.QUALITY_BY_HOUR_SQL),
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_facts_match_duckdb(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    got = jobs.build_delay_facts(spark, root).drop("ingestion_ts")
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(root), sql.DELAY_FACTS_WITHOUT_RUN_TIME_SQL))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, data_dir, scale, job, statement):
