@@ -138,7 +138,7 @@ def column_position(name: str, header: str = "header") -> Column:
 def field_text(fields: Column, position: Column) -> Column:
     """The field at a 1-based header position; NULL when absent, short or empty."""
     value = F.when(position > 0, F.try_element_at(fields, position))
-    return F.when(value != "", value)
+    return F.nullif(value, F.lit(""))
 
 
 # Text accepted by the typed columns: an optionally signed integer, and a

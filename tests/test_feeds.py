@@ -186,3 +186,19 @@ def test_unpack_archives_keeps_unreadable_visible(spark, sf01):
     members = {(r.snapshot_date.isoformat(), r.file_name) for r in rows if r.file_name}
     assert ("2024-03-13", "trips.txt") not in members
     assert all(r.bytes == len(r.content.encode("utf-8")) for r in rows if r.file_name)
+
+
+def test_landed_folder_reads_whole_files(spark, scratch):
+    import os
+
+    from headway.sources.feeds import read_landed_folder
+
+    os.makedirs(f"{scratch}/ingestion_date=2024-03-01")
+    with open(f"{scratch}/ingestion_date=2024-03-01/routes.txt", "w", encoding="utf-8", newline="") as out:
+        out.write(ROUTES_1)
+    with open(f"{scratch}/ingestion_date=2024-03-01/agency.txt", "w", encoding="utf-8") as out:
+        out.write("agency_id\nAG1\n")
+    table = read_landed_folder(spark, scratch)
+    [row] = table.collect()
+    assert (row.ingestion_date, row.file_name, row.content) == (dt.date(2024, 3, 1), "routes.txt", ROUTES_1)
+    assert feeds.curate(table, "routes.txt", D1).count() == 4
