@@ -120,7 +120,9 @@ def quality_by_arrival_hour(records: DataFrame, late_seconds: int = 600) -> Data
     record in (timestamp, partition, offset) order: per distinct payload,
     every record but the first.  The first record of each payload is found by
     an aggregation (``min`` of a struct), and subtracted per hour, so no
-    window ever holds all copies of a payload.
+    window ever holds all copies of a payload.  Payloads are grouped by their
+    SHA-256 digest and length rather than their bytes, so the shuffle carries
+    32 bytes per payload instead of the payload (some hold kilobytes).
     """
     obs = observations(
         records, keep=[F.col("timestamp").alias("arrival"), F.col("value").isNotNull().alias("_has_value")]
@@ -155,7 +157,7 @@ def quality_by_arrival_hour(records: DataFrame, late_seconds: int = 600) -> Data
     )
     firsts = (
         records.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.unhex(F.sha2("value", 256)).alias("_digest"), F.length("value").alias("_bytes"))
         .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"))
         .select(timekeys.utc_hour_start(F.col("_first.timestamp")).alias("arrival_hour"))
         .groupBy("arrival_hour")

@@ -11,6 +11,7 @@ import datetime as dt
 import logging
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,20 +91,45 @@ def build_delay_facts_incremental(spark: SparkSession, root: str, tz: str = "UTC
 
 
 def refresh_route_performance(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Telemetry -> facts (exactly once per record), then a full performance rebuild from the facts.
-
-    The two steps run in order in one job, so the performance table never
-    lags the facts it is built from.
+    """Telemetry -> facts (exactly once per record), then route performance, in that order.
+
+    Only the service dates that received facts in this run are recomputed,
+    each from all of its facts, and only their partitions are replaced; the
+    first run therefore builds every date.  New facts are found by their
+    ingestion_ts (the run's micro-batch times), which Parquet statistics let
+    the scan skip older files for.  Facts are keyed in UTC, so a stored
+    service_date is the performance table's date.
     """
     lake = lake or fresh_dir(spark, "transit-lake")
+    facts_path = f"{lake}/delay_facts"
+    marker = f"{lake}/_checkpoints/route_performance_current_through"
+    run_start = spark.sql("SELECT current_timestamp() AS t").first()["t"]
     facts = build_delay_facts_incremental(
-        spark, root, facts_path=f"{lake}/delay_facts", checkpoint=f"{lake}/_checkpoints/delay_facts"
+        spark, root, facts_path=facts_path, checkpoint=f"{lake}/_checkpoints/delay_facts"
     )
+    # Facts appended after the last completed refresh (all facts on the first
+    # run, or after a run that stopped before updating performance).
+    since = _read_marker(spark, marker)
+    new_facts = facts if since is None else facts.where(F.col("ingestion_ts") >= F.lit(since))
+    touched = [
+        None if row["service_date"] is None else row["service_date"].isoformat()
+        for row in new_facts.select("service_date").distinct().collect()
+    ]
     perf_path = f"{lake}/route_performance"
-    overwrite_partitioned(performance.route_hour_performance(facts), perf_path, ["service_date"])
+    if touched:
+        refreshed = performance_for_dates(facts, touched)
+        overwrite_partitioned(refreshed, perf_path, ["service_date"], dynamic=True)
+    spark.createDataFrame([(run_start,)], "current_through timestamp").write.mode("overwrite").parquet(marker)
     return read_performance(spark, perf_path)
 
 
+def _read_marker(spark: SparkSession, path: str):
+    try:
+        return spark.read.parquet(path).first()["current_through"]
+    except AnalysisException:
+        return None
+
+
 def route_performance_partial_refresh(spark: SparkSession, root: str,
                                       dates: Iterable[str | None] | None = None,
                                       table_path: str | None = None) -> DataFrame:
