@@ -15,7 +15,6 @@ from headway.functions.archives import unpack_archives
 from headway.operators import feeds
 from headway.operators.telemetry import observations
 from headway.functions import timekeys
-from headway.schemas import FEED_MEMBERS
 from headway.sinks.parquet import overwrite_partitioned, overwrite_snapshot
 from headway.sources.tables import feed_archives, landed_feed_files, telemetry_records
 

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions.archives import unpack_archives
-from headway.operators import feeds, performance
+from headway.operators import feeds
 from headway.operators.facts import facts_from_observations
 from headway.operators.telemetry import observations
 from headway.plans.feeds import write_feed_table
 from headway.plans.performance import performance_for_dates
-from headway.schemas import FACTS, FEED_MEMBERS, FEED_TABLES, PERFORMANCE_COLUMNS
+from headway.schemas import FEED_MEMBERS, FEED_TABLES, PERFORMANCE_COLUMNS
 from headway.session import fresh_dir
 from headway.sinks.parquet import overwrite_partitioned
 from headway.sources.tables import delay_facts, feed_archives, landed_feed_files, read_fact_lake

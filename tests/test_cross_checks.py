@@ -7,8 +7,6 @@ import datetime as dt
 import io
 from collections import defaultdict
 
-import pytest
-
 from headway.plans import feeds as feed_jobs
 from headway.plans import performance as perf_jobs
 from headway.plans import performance_sql, telemetry_sql

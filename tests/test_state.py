@@ -138,3 +138,19 @@ def test_refresh_counts_each_record_once(spark, sf001, scratch):
     assert first == second
     facts = read_fact_lake(spark, f"{lake}/delay_facts")
     assert facts.count() == spark.read.parquet(f"{sf001}/telemetry_messages.parquet").count()
+
+
+def test_refresh_after_new_records_equals_full_build(spark, sf001, scratch):
+    from headway.plans import telemetry_sql
+    from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+    staged = _topic_folder(sf001, scratch, 2)
+    topic = os.path.join(scratch, "telemetry_messages.parquet")
+    os.makedirs(topic)
+    lake = f"{scratch}/lake"
+    shutil.copy(staged[0], topic)
+    refresh.refresh_route_performance(spark, scratch, lake=lake).count()
+    shutil.copy(staged[1], topic)
+    final = refresh.refresh_route_performance(spark, scratch, lake=lake)
+    expected = rows_of_duck(duck(sf001), telemetry_sql.BUILD_ROUTE_PERFORMANCE_FROM_TELEMETRY_SQL)
+    assert_same_rows(rows_of_spark(final), expected)
