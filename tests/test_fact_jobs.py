@@ -35,3 +35,15 @@ CASES = [
 def test_matches_duckdb(spark, data_dir, scale, job, statement):
     root = f"{data_dir}/{scale}"
     assert_same_rows(rows_of_spark(job(spark, root)), rows_of_duck(duck(root), statement))
+
+
+@pytest.mark.parametrize("tz", ["America/Vancouver", "Europe/Berlin", "Asia/Kolkata"])
+def test_local_time_jobs_match_duckdb(spark, sf01, tz):
+    con = duck(sf01)
+    local = f"timezone('{tz}', event_time)"
+    perf_sql = sql.ROUTE_PERFORMANCE_SQL.replace("(event_time AT TIME ZONE 'UTC')", local)
+    got = jobs.route_hour_performance_local_time(spark, sf01, tz=tz)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(con, perf_sql))
+    restamp_sql = sql.RESTAMP_FACTS_UTC_SQL.replace("(event_time AT TIME ZONE 'UTC')", local)
+    got = jobs.restamp_facts_local_time(spark, sf01, tz=tz)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(con, restamp_sql))

@@ -202,3 +202,22 @@ def test_landed_folder_reads_whole_files(spark, scratch):
     [row] = table.collect()
     assert (row.ingestion_date, row.file_name, row.content) == (dt.date(2024, 3, 1), "routes.txt", ROUTES_1)
     assert feeds.curate(table, "routes.txt", D1).count() == 4
+
+
+def test_every_landed_calendar_matches_plain_csv(spark, sf01):
+    table = landed_feed_files(spark, sf01)
+
+    def feed_date(text):
+        if text is None or len(text) != 8 or not text.isdigit():
+            return None
+        try:
+            return dt.datetime.strptime(text, "%Y%m%d").date()
+        except ValueError:
+            return None
+
+    for row in table.where(F.col("file_name") == "calendar.txt").collect():
+        expected = []
+        for rec in _brute_force_rows(row.content, FEED_COLUMNS["calendar.txt"]):
+            expected.append(rec[:8] + (feed_date(rec[8]), feed_date(rec[9])))
+        got = [tuple(r)[:-1] for r in jobs.curate_calendar(spark, sf01, row.ingestion_date).collect()]
+        assert sorted(got, key=repr) == sorted(expected, key=repr)
