@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from headway.functions import delays, timekeys
 from headway.functions.payload import encode_payload
 from headway.operators import facts as facts_ops
-from headway.operators import quality
+from headway.operators import fleet, quality
 from headway.operators.telemetry import decode_records, observations, payload_faults, raw_telemetry
 from headway.schemas import PAYLOAD_FIELDS
 from headway.sinks.parquet import append_partitioned, overwrite_partitioned
@@ -120,6 +120,18 @@ def telemetry_quality_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_by_arrival_hour(telemetry_records(spark, root))
 
 
+def vehicle_reporting_gaps(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Silences of more than ``gap_minutes`` in a vehicle's reports within a service day."""
+    return fleet.vehicle_reporting_gaps(telemetry_records(spark, root), gap_minutes)
+
+
+def route_disruption_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Disruption alert windows merged into incidents per route."""
+    from headway.streaming.disruptions import disruption_windows
+
+    return fleet.disruption_incidents(disruption_windows(telemetry_records(spark, root)))
+
+
 def replay_telemetry_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Stored telemetry re-encoded as keyless JSON messages with the eight payload fields."""
     decoded = decode_records(telemetry_records(spark, root), keep=[])

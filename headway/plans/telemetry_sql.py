@@ -216,7 +216,23 @@ SELECT date_trunc('hour', arrival) AS arrival_hour,
 FROM ordered GROUP BY 1
 """
 
+VEHICLE_REPORTING_GAPS_SQL = DECODED + """
+, points AS (
+    SELECT vehicle_id, event_time, min(route_id) AS route_id, CAST(event_time AS DATE) AS service_date
+    FROM obs WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL
+    GROUP BY vehicle_id, event_time
+), gaps AS (
+    SELECT vehicle_id, service_date, route_id, event_time AS gap_start,
+           lead(event_time) OVER (PARTITION BY vehicle_id, service_date ORDER BY event_time) AS gap_end
+    FROM points
+)
+SELECT vehicle_id, service_date, route_id, gap_start, gap_end,
+       CAST(epoch(gap_end) - epoch(gap_start) AS BIGINT) AS gap_seconds
+FROM gaps WHERE epoch(gap_end) - epoch(gap_start) > 1800
+"""
+
 ORACLES = {
+    "vehicle_reporting_gaps": VEHICLE_REPORTING_GAPS_SQL,
     "backfill_raw_telemetry": BACKFILL_RAW_TELEMETRY_SQL,
     "quarantine_malformed_telemetry": QUARANTINE_SQL,
     "telemetry_quality_by_hour": QUALITY_BY_HOUR_SQL,

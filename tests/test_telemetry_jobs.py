@@ -50,3 +50,29 @@ def test_matches_duckdb(spark, data_dir, scale, job, statement):
 )
 def test_stream_results_match_duckdb(spark, sf01, job, statement):
     assert_same_rows(rows_of_spark(job(spark, sf01)), rows_of_duck(duck(sf01), statement))
+
+
+def test_reporting_gaps_match_duckdb(spark, sf01):
+    got = jobs.vehicle_reporting_gaps(spark, sf01)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(sf01), sql.VEHICLE_REPORTING_GAPS_SQL))
+
+
+def test_incidents_merge_adjacent_windows(spark):
+    import datetime as dt
+
+    from headway.operators.fleet import disruption_incidents
+
+    t = lambda m: dt.datetime(2024, 1, 1, 8, 0) + dt.timedelta(minutes=m)
+    # Made-up alert windows: two adjacent on r1, a separate later one, one on r2.
+    windows = spark.createDataFrame(
+        [("r1", t(0), t(15), 6, 4, 4 / 6), ("r1", t(15), t(30), 5, 5, 1.0),
+         ("r1", t(60), t(75), 8, 4, 0.5), ("r2", t(0), t(15), 5, 3, 0.6)],
+        "route_id string, window_start timestamp, window_end timestamp, observations long, severe long, "
+        "severe_share double",
+    )
+    got = sorted(tuple(r) for r in disruption_incidents(windows).collect())
+    assert got == [
+        ("r1", t(0), t(30), 2, 11, 9, 1.0),
+        ("r1", t(60), t(75), 1, 8, 4, 0.5),
+        ("r2", t(0), t(15), 1, 5, 3, 0.6),
+    ]
