@@ -171,24 +171,35 @@ def parse_dates(landed: DataFrame) -> DataFrame:
     )
 
 
+def _side_by_side(old: DataFrame, new: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Full outer join of two snapshots on ``key`` (NULL matching NULL).
+
+    Columns come back as o_<col> and n_<col>, with _o and _n marking which
+    sides hold the id.
+    """
+    o = old.select(F.col(key).alias("_ok"), *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_o"))
+    n = new.select(F.col(key).alias("_nk"), *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_n"))
+    joined = o.join(n, o["_ok"].eqNullSafe(n["_nk"]), "full_outer")
+    return joined.withColumn(key, F.coalesce("_ok", "_nk")).drop("_ok", "_nk")
+
+
+def _differs(cols: list[str]) -> F.Column:
+    out = F.lit(False)
+    for c in cols:
+        out = out | ~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
+    return out
+
+
 def routes_diff(landed: DataFrame, old_date, new_date) -> DataFrame:
     """Routes added, withdrawn or changed between two snapshots (first record per id)."""
     compared = ["agency_id", "route_short_name", "route_long_name", "route_type"]
     old = first_by_id(curate(landed, "routes.txt", old_date, keep_order=True), "route_id")
     new = first_by_id(curate(landed, "routes.txt", new_date, keep_order=True), "route_id")
-    o = old.select("route_id", *[F.col(c).alias(f"o_{c}") for c in compared], F.lit(True).alias("_o"))
-    n = new.select("route_id", *[F.col(c).alias(f"n_{c}") for c in compared], F.lit(True).alias("_n"))
-    both = o.join(n, o["route_id"].eqNullSafe(n["route_id"]), "full_outer").select(
-        F.coalesce(o["route_id"], n["route_id"]).alias("route_id"), "*"
-    ).drop(o["route_id"]).drop(n["route_id"])
-    differs = None
-    for c in compared:
-        term = ~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
-        differs = term if differs is None else differs | term
+    both = _side_by_side(old, new, "route_id", compared)
     change = (
         F.when(F.col("_o").isNull(), F.lit("added"))
         .when(F.col("_n").isNull(), F.lit("withdrawn"))
-        .when(differs, F.lit("changed"))
+        .when(_differs(compared), F.lit("changed"))
     )
     return both.select(
         "route_id",
@@ -202,20 +213,12 @@ def stops_diff(landed: DataFrame, old_date, new_date) -> DataFrame:
     """Stops added, removed, renamed or moved between two snapshots (first record per id)."""
     old = first_by_id(curate(landed, "stops.txt", old_date, typed=True, keep_order=True), "stop_id")
     new = first_by_id(curate(landed, "stops.txt", new_date, typed=True, keep_order=True), "stop_id")
-    cols = ["stop_name", "stop_lat", "stop_lon"]
-    o = old.select("stop_id", *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_o"))
-    n = new.select("stop_id", *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_n"))
-    both = o.join(n, o["stop_id"].eqNullSafe(n["stop_id"]), "full_outer").select(
-        F.coalesce(o["stop_id"], n["stop_id"]).alias("stop_id"), "*"
-    ).drop(o["stop_id"]).drop(n["stop_id"])
-    moved = ~F.col("o_stop_lat").eqNullSafe(F.col("n_stop_lat")) | ~F.col("o_stop_lon").eqNullSafe(
-        F.col("n_stop_lon")
-    )
+    both = _side_by_side(old, new, "stop_id", ["stop_name", "stop_lat", "stop_lon"])
     change = (
         F.when(F.col("_o").isNull(), F.lit("added"))
         .when(F.col("_n").isNull(), F.lit("removed"))
-        .when(~F.col("o_stop_name").eqNullSafe(F.col("n_stop_name")), F.lit("renamed"))
-        .when(moved, F.lit("moved"))
+        .when(_differs(["stop_name"]), F.lit("renamed"))
+        .when(_differs(["stop_lat", "stop_lon"]), F.lit("moved"))
     )
     return both.select(
         "stop_id",
