@@ -20,10 +20,13 @@ def vehicle_reporting_gaps(records: DataFrame, gap_minutes: int = 30) -> DataFra
     obs = observations(records, keep=[]).where(
         F.col("vehicle_id").isNotNull() & F.col("event_time").isNotNull()
     )
+    # One shuffle by vehicle-day serves both the point aggregation and the window.
     points = (
-        obs.groupBy("vehicle_id", "event_time")
+        obs.select("vehicle_id", "event_time", "route_id",
+                   timekeys.local_date("event_time").alias("service_date"))
+        .repartition("vehicle_id", "service_date")
+        .groupBy("vehicle_id", "service_date", "event_time")
         .agg(F.min("route_id").alias("route_id"))
-        .withColumn("service_date", timekeys.local_date("event_time"))
     )
     day = Window.partitionBy("vehicle_id", "service_date").orderBy("event_time")
     nxt = F.lead(F.struct("event_time")).over(day)
