@@ -47,8 +47,13 @@ def arrival_lag_percentiles(records: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_distinct_vehicles(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Records and an HyperLogLog++ estimate of distinct vehicles per route and UTC hour."""
+def approx_distinct_vehicles(records: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Records and a HyperLogLog++ estimate of distinct vehicles per route and UTC hour.
+
+    Each map task ships one sketch per group it saw; ``rsd`` 0.02 keeps a
+    sketch at 4,096 registers (about 3 KB) while fleets of a route-hour (up
+    to thousands of vehicles) stay well inside a 5 percent error.
+    """
     obs = observations(records, keep=[]).where(
         F.col("route_id").isNotNull() & F.col("event_time").isNotNull()
     )

@@ -221,3 +221,23 @@ def test_every_landed_calendar_matches_plain_csv(spark, sf01):
             expected.append(rec[:8] + (feed_date(rec[8]), feed_date(rec[9])))
         got = [tuple(r)[:-1] for r in jobs.curate_calendar(spark, sf01, row.ingestion_date).collect()]
         assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("member", ["routes.txt", "stops.txt", "trips.txt"])
+def test_curation_matches_duckdb_csv_reader(spark, sf01, scratch, member):
+    import duckdb
+
+    con = duckdb.connect()
+    table = landed_feed_files(spark, sf01)
+    cols = FEED_COLUMNS[member]
+    for i, row in enumerate(table.where(F.col("file_name") == member).collect()):
+        path = f"{scratch}/{i}-{member}"
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write(row.content)
+        select = ", ".join(f'"{c}"' for c in cols)
+        expected = con.execute(
+            f"SELECT {select} FROM read_csv('{path}', header=true, all_varchar=true, quote='\"', "
+            f"escape='\"', delim=',', null_padding=true, strict_mode=false, parallel=false)"
+        ).fetchall()
+        got = [tuple(r)[:-1] for r in feeds.curate(table, member, row.ingestion_date).collect()]
+        assert sorted(got, key=repr) == sorted([tuple(r) for r in expected], key=repr), (row.ingestion_date, member)
