@@ -20,11 +20,11 @@ def vehicle_reporting_gaps(records: DataFrame, gap_minutes: int = 30) -> DataFra
     obs = observations(records, keep=[]).where(
         F.col("vehicle_id").isNotNull() & F.col("event_time").isNotNull()
     )
-    # One shuffle by vehicle-day serves both the point aggregation and the window.
+    # Repeated records collapse in the map-side partial aggregation before
+    # the shuffle; the day windows then see distinct points only.
     points = (
         obs.select("vehicle_id", "event_time", "route_id",
                    timekeys.local_date("event_time").alias("service_date"))
-        .repartition("vehicle_id", "service_date")
         .groupBy("vehicle_id", "service_date", "event_time")
         .agg(F.min("route_id").alias("route_id"))
     )
