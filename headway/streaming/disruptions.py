@@ -65,6 +65,31 @@ def disruption_windows(records: DataFrame, min_obs: int = 5, threshold: float =
     )
 
 
+_KEYS = ["route_id", "window_start", "window_end"]
+_PARTIAL_SCHEMA = (
+    "route_id string, window_start timestamp, window_end timestamp, arrival timestamp, "
+    "observations long, severe long"
+)
+
+
+def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: one row of counts per window in each partition of a micro-batch."""
+    combined = None
+    for batch in batches:
+        counts = batch.assign(
+            observations=batch["delay_seconds"].notna().astype("int64"),
+            severe=(batch["delay_seconds"] > SEVERE_SECONDS).astype("int64"),
+        )
+        parts = [counts] if combined is None else [combined, counts]
+        combined = (
+            pd.concat(parts)
+            .groupby(_KEYS, as_index=False)
+            .agg(arrival=("arrival", "max"), observations=("observations", "sum"), severe=("severe", "sum"))
+        )
+    if combined is not None and len(combined):
+        yield combined
+
+
 def _close_windows(min_obs: int, threshold: float):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         route_id, window_start = key
@@ -85,13 +110,14 @@ def _close_windows(min_obs: int, threshold: float):
             return
         window_end, seen, severe = state.get if state.exists else (None, 0, 0)
         for batch in batches:
-            delay = batch["delay_seconds"]
-            seen += int(delay.notna().sum())
-            severe += int((delay > SEVERE_SECONDS).sum())
+            seen += int(batch["observations"].sum())
+            severe += int(batch["severe"].sum())
             window_end = batch["window_end"].iloc[0]
+        deadline_ms = int((pd.Timestamp(window_end) + pd.Timedelta(hours=1)).timestamp() * 1000)
+        if not state.exists and deadline_ms <= state.getCurrentWatermarkMs():
+            return  # the window has already closed and alerted; late rows cannot reopen it
         state.update((window_end, seen, severe))
-        deadline = pd.Timestamp(window_end) + pd.Timedelta(hours=1)
-        state.setTimeoutTimestamp(int(deadline.timestamp() * 1000))
+        state.setTimeoutTimestamp(deadline_ms)
 
     return update
 
@@ -102,14 +128,23 @@ def start_disruption_alerts(records: DataFrame, table_path: str, checkpoint: str
                             available_now: bool = False, interval: str = "10 seconds"):
     """Streaming alerts, each emitted once when its window closes.
 
-    State is one small row per open (route, window).  A window closes when the
+    State is one small row per open (route, window), fed by per-partition
+    partial counts.  A window closes when the
     arrival-time watermark (latest arrival minus ``arrival_slack``, which
     absorbs skew between topic partitions) passes window end plus one hour:
     after that no record can count for it any more, so the alert is final and
     its state is dropped.
     """
-    keyed = counted_records(records).withWatermark("arrival", arrival_slack)
-    alerts = keyed.groupBy("route_id", "window_start").applyInPandasWithState(
+    # Counts are combined per partition first, so even a window holding a
+    # large share of a micro-batch reaches the state store as a few rows.
+    # Each partial row carries its latest arrival, so the watermark (the
+    # latest arrival overall minus the slack) is the same as over records.
+    partial = (
+        counted_records(records)
+        .mapInPandas(_partial_counts, _PARTIAL_SCHEMA)
+        .withWatermark("arrival", arrival_slack)
+    )
+    alerts = partial.groupBy("route_id", "window_start").applyInPandasWithState(
         _close_windows(min_obs, threshold),
         ALERT_SCHEMA,
         _STATE_SCHEMA,

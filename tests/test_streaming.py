@@ -48,6 +48,15 @@ def test_disruption_alert_emitted_once_window_closes(spark, scratch):
     ).awaitTermination()
     assert spark.read.parquet(out).count() == 1
 
+    # Rows for the closed window that show up in a later micro-batch (made-up
+    # records, replayed late by the broker) cannot reopen or repeat the alert.
+    _append(spark, topic, [_record(30 + i, BASE + 60 * i, t0, vehicle_id=f"late{i}", route_id="r1",
+                                   delay_seconds=500) for i in range(6)])
+    disruptions.start_disruption_alerts(
+        stream_retained_topic(spark, scratch), out, checkpoint, available_now=True
+    ).awaitTermination()
+    assert spark.read.parquet(out).count() == 1
+
 
 def test_raw_ingest_restart_adds_nothing(spark, sf001, scratch):
     raw, checkpoint = f"{scratch}/raw", f"{scratch}/checkpoint"
