@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from headway.functions.archives import unpack_archives
 from headway.operators import feeds
 from headway.operators.telemetry import observations
-from headway.functions import timekeys
+from headway.functions import delays, timekeys
 from headway.sinks.parquet import overwrite_partitioned, overwrite_snapshot
 from headway.sources.tables import feed_archives, landed_feed_files, telemetry_records
 
@@ -217,6 +217,65 @@ def telemetry_position_outliers(spark: SparkSession, root: str, snapshot_date=No
     ).select("partition", "offset", "vehicle_id", "route_id", "lat", "lon")
 
 
+def delay_per_trip(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
+    """Delay seen by each scheduled trip: its route's facts on the days its service runs.
+
+    Telemetry carries no trip id and the feed no stop times, so a fact can be
+    tied to a trip only through its route and day: a trip's figures pool the
+    facts of its route on every service date on which the trip's service
+    runs (per the snapshot's calendar).  Weekday and weekend trips of a route
+    therefore differ, while trips sharing route and service share figures.
+    Facts are first reduced to one row per route and date, and trips to
+    distinct (route, service) pairs, so every join works on small tables.
+    """
+    from headway.sources.tables import delay_facts
+
+    landed = landed_feed_files(spark, root)
+    day = _snapshot(landed, "trips.txt", snapshot_date)
+    facts = delay_facts(spark, root).where(
+        F.col("route_id").isNotNull() & F.col("service_date").isNotNull()
+    )
+    route_days = facts.groupBy("route_id", "service_date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("delay_seconds").alias("_delay_sum"),
+        F.count("delay_seconds").alias("_delay_n"),
+        F.sum(delays.on_time_flag("delay_seconds")).alias("_on_time"),
+        F.sum(delays.severe_flag("delay_seconds")).alias("_severe"),
+    )
+    first_day, last_day = facts.agg(F.min("service_date"), F.max("service_date")).first()
+    trips = feeds.curate(landed, "trips.txt", day)
+    pairs = trips.select("route_id", "service_id").where(F.col("route_id").isNotNull()).distinct()
+    if first_day is None:
+        running = pairs.select("route_id", "service_id", F.lit(None).cast("date").alias("service_date")).limit(0)
+    else:
+        running = pairs.join(
+            feeds.service_days(landed, day, first_day, last_day).withColumnRenamed("service_day", "service_date"),
+            "service_id",
+        )
+    per_pair = (
+        running.join(route_days, ["route_id", "service_date"])
+        .groupBy("route_id", "service_id")
+        .agg(
+            F.count(F.lit(1)).alias("days_observed"),
+            F.sum("_n").alias("observations"),
+            (F.sum("_delay_sum") / F.sum("_delay_n")).alias("avg_delay_seconds"),
+            (F.sum("_on_time") / F.sum("_n")).alias("pct_on_time"),
+            (F.sum("_severe") / F.sum("_n")).alias("pct_severe_delay"),
+        )
+    )
+    return trips.join(per_pair, ["route_id", "service_id"], "left").select(
+        "trip_id",
+        "route_id",
+        "service_id",
+        "direction_id",
+        F.coalesce("days_observed", F.lit(0)).cast("long").alias("days_observed"),
+        F.coalesce("observations", F.lit(0)).cast("long").alias("observations"),
+        "avg_delay_seconds",
+        "pct_on_time",
+        "pct_severe_delay",
+    )
+
+
 def unpack_feed_archives(spark: SparkSession, root: str) -> DataFrame:
     """Wanted members of every delivered archive with their text; unreadable archives kept visible."""
     archives = feed_archives(spark, root)

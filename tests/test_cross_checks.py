@@ -7,6 +7,8 @@ import datetime as dt
 import io
 from collections import defaultdict
 
+import pytest
+
 from headway.plans import feeds as feed_jobs
 from headway.plans import performance as perf_jobs
 from headway.plans import performance_sql, telemetry_sql
@@ -172,3 +174,54 @@ def test_trips_per_route_and_silent_routes(spark, sf01):
     ).fetchall())
     silent = {(r.route_id, r.service_day) for r in feed_jobs.silent_scheduled_routes(spark, sf01).collect()}
     assert silent == scheduled - heard
+
+
+def test_delay_per_trip_brute_force(spark, sf01):
+    con = duck(sf01)
+    trips = _landed_members(con, "trips.txt")
+    calendars = _landed_members(con, "calendar.txt")
+    day = max(trips)
+
+    def feed_date(text):
+        if text is None or len(text) != 8 or not text.isdigit():
+            return None
+        try:
+            return dt.datetime.strptime(text, "%Y%m%d").date()
+        except ValueError:
+            return None
+
+    weekdays = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+    facts = con.execute(
+        "SELECT route_id, service_date, delay_seconds FROM delay_facts "
+        "WHERE route_id IS NOT NULL AND service_date IS NOT NULL"
+    ).fetchall()
+    dates = sorted({d for _, d, _ in facts})
+
+    def runs(service_id, d):
+        for cal in calendars.get(day, []):
+            if cal["service_id"] != service_id:
+                continue
+            start, end = feed_date(cal["start_date"]), feed_date(cal["end_date"])
+            flag = (cal[weekdays[d.weekday()]] or "").strip()
+            if start and end and start <= d <= end and flag == "1":
+                return True
+        return False
+
+    by_route_day = defaultdict(list)
+    for route, d, delay in facts:
+        by_route_day[(route, d)].append(delay)
+    collected = feed_jobs.delay_per_trip(spark, sf01).collect()
+    assert len(collected) == len(trips[day])  # one row per trip record, repeats kept
+    rows = {(r.trip_id, r.route_id, r.service_id, r.direction_id): r for r in collected}
+    for trip in trips[day]:
+        got = rows[(trip["trip_id"], trip["route_id"], trip["service_id"], trip["direction_id"])]
+        days = [d for d in dates if trip["route_id"] is not None and runs(trip["service_id"], d)
+                and (trip["route_id"], d) in by_route_day]
+        pooled = [x for d in days for x in by_route_day[(trip["route_id"], d)]]
+        assert got.days_observed == len(days)
+        assert got.observations == len(pooled)
+        known = [x for x in pooled if x is not None]
+        if known:
+            assert got.avg_delay_seconds == pytest.approx(sum(known) / len(known))
+        else:
+            assert got.avg_delay_seconds is None
