@@ -33,8 +33,12 @@ def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
     large table already has far more splits than cores and is left alone:
     no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local context (Spark Connect): leave the scan as is
+        return df
+    if splits < cores:
         return df.repartition(cores, *keys)
     return df
 

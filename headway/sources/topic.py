@@ -6,6 +6,8 @@ timestamp, timestampType), so every downstream transform is shared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.sources.tables import TELEMETRY, table_path
@@ -41,10 +43,14 @@ def read_topic_batch(spark: SparkSession, servers: str, topic: str) -> DataFrame
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(hadoop_path).isDirectory()
+    except Exception:  # no JVM gateway in this session: only local paths can be checked
+        return os.path.isdir(path)
 
 
 def stream_retained_topic(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
