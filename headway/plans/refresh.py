@@ -107,18 +107,22 @@ def refresh_route_performance(spark: SparkSession, root: str, lake: str | None =
     facts = build_delay_facts_incremental(
         spark, root, facts_path=facts_path, checkpoint=f"{lake}/_checkpoints/delay_facts"
     )
-    # Facts appended after the last completed refresh (all facts on the first
-    # run, or after a run that stopped before updating performance).
-    since = _read_marker(spark, marker)
-    new_facts = facts if since is None else facts.where(F.col("ingestion_ts") >= F.lit(since))
-    touched = [
-        None if row["service_date"] is None else row["service_date"].isoformat()
-        for row in new_facts.select("service_date").distinct().collect()
-    ]
     perf_path = f"{lake}/route_performance"
-    if touched:
-        refreshed = performance_for_dates(facts, touched)
-        overwrite_partitioned(refreshed, perf_path, ["service_date"], dynamic=True)
+    since = _read_marker(spark, marker)
+    if since is None:
+        # First run: every date is new, so build the whole table.
+        overwrite_partitioned(performance_for_dates(facts, None), perf_path, ["service_date"])
+    else:
+        # Dates of facts appended since the last completed refresh (also
+        # those of a run that stopped before updating performance).
+        touched = [
+            None if row["service_date"] is None else row["service_date"].isoformat()
+            for row in facts.where(F.col("ingestion_ts") >= F.lit(since))
+            .select("service_date").distinct().collect()
+        ]
+        if touched:
+            refreshed = performance_for_dates(facts, touched)
+            overwrite_partitioned(refreshed, perf_path, ["service_date"], dynamic=True)
     spark.createDataFrame([(run_start,)], "current_through timestamp").write.mode("overwrite").parquet(marker)
     return read_performance(spark, perf_path)
 

@@ -67,4 +67,11 @@ def stream_retained_topic(spark: SparkSession, root: str, max_files_per_trigger:
     if _is_directory(spark, path):
         return reader.parquet(path)
     # A file stream watches a folder: watch the parent, keep only this file.
-    return reader.option("pathGlobFilter", f"{TELEMETRY}.parquet").parquet(root)
+    # One file arrives as very few splits; spread its records over the cores
+    # so that decoding runs in parallel.
+    stream = reader.option("pathGlobFilter", f"{TELEMETRY}.parquet").parquet(root)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # no local context (Spark Connect)
+        return stream
+    return stream.repartition(cores, "partition", "offset")
