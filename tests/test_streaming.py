@@ -100,3 +100,18 @@ def test_tail_skips_backlog_and_ingests_new_records(spark, scratch):
         jobs.ingest_since(stream_retained_topic(spark, scratch), raw, checkpoint).awaitTermination()
     rows = jobs.read_tail_lake(spark, raw).collect()
     assert len(rows) == 3 and {r.vehicle_id for r in rows} == {"new"}
+
+
+def test_live_performance_restart_counts_each_record_once(spark, sf001, scratch):
+    from headway.plans.refresh import read_performance
+    from headway.streaming.jobs import start_live_performance
+
+    table, checkpoint = f"{scratch}/table", f"{scratch}/ck"
+    runs = []
+    for _ in range(2):
+        start_live_performance(stream_retained_topic(spark, sf001), table, checkpoint,
+                               available_now=True).awaitTermination()
+        runs.append(sorted((tuple(r) for r in read_performance(spark, table).collect()), key=repr))
+    assert runs[0] == runs[1]
+    total = sum(r[3] for r in runs[1])
+    assert total == spark.read.parquet(f"{sf001}/telemetry_messages.parquet").count()
