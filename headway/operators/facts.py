@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions import delays, timekeys
@@ -86,26 +86,21 @@ def append_audit(facts: DataFrame) -> DataFrame:
     rows: rows of the run; reappended: rows equal in every other column to a
     row of an earlier run; null_dates: rows with NULL service_date; and the
     least and greatest service_date it touched.
+
+    Facts are counted per (observation, run) with a map-side partial
+    aggregation, then each observation's first run is found with a window
+    over its runs (one row per run that wrote it, so the number of append
+    runs bounds it), and the counts are summed per run.  One scan, no join.
     """
-    per_run = facts.groupBy("ingestion_ts").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("service_date").isNull()).alias("null_dates"),
+    counted = facts.groupBy(*OBSERVATION_COLUMNS, "ingestion_ts").agg(F.count(F.lit(1)).alias("_n"))
+    runs_of_observation = Window.partitionBy(*OBSERVATION_COLUMNS)
+    flagged = counted.withColumn(
+        "_repeat", F.col("ingestion_ts") > F.min("ingestion_ts").over(runs_of_observation)
+    )
+    return flagged.groupBy("ingestion_ts").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.sum(F.when(F.col("_repeat"), F.col("_n")).otherwise(0)).cast("long").alias("reappended"),
+        F.sum(F.when(F.col("service_date").isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_dates"),
         F.min("service_date").alias("min_service_date"),
         F.max("service_date").alias("max_service_date"),
     )
-    firsts = (
-        first_appends(facts)
-        .groupBy("ingestion_ts")
-        .agg(F.sum("copies").alias("_first_rows"))
-    )
-    return (
-        per_run.join(firsts, "ingestion_ts", "left")
-        .select(
-            "ingestion_ts",
-            "rows",
-            (F.col("rows") - F.coalesce(F.col("_first_rows"), F.lit(0))).cast("long").alias("reappended"),
-            "null_dates",
-            "min_service_date",
-            "max_service_date",
-        )
-    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions import delays, timekeys
@@ -123,59 +123,70 @@ def quality_by_arrival_hour(records: DataFrame, late_seconds: int = 600) -> Data
 
     ``repeated`` counts records whose non-NULL bytes equal those of an earlier
     record in (timestamp, partition, offset) order: per distinct payload,
-    every record but the first.  The first record of each payload is found by
-    an aggregation (``min`` of a struct), and subtracted per hour, so no
-    window ever holds all copies of a payload.  Payloads are grouped by their
-    SHA-256 digest and length rather than their bytes, so the shuffle carries
-    32 bytes per payload instead of the payload (some hold kilobytes).
+    every record but the first.
+
+    One scan decodes each payload and takes its SHA-256 digest and length
+    (the grouping key for equal bytes, 40 bytes instead of a payload that may
+    hold kilobytes).  Records are counted per (arrival hour, payload) with a
+    map-side partial aggregation; a window over each payload's hours (one
+    row per hour it arrived in, so the calendar bounds it) marks the hour of
+    its first record; the counts are then summed per hour.
     """
+    digest = F.when(
+        F.col("value").isNotNull(),
+        F.struct(F.unhex(F.sha2("value", 256)).alias("sha"), F.length("value").alias("bytes")),
+    )
     obs = observations(
-        records, keep=[F.col("timestamp").alias("arrival"), F.col("value").isNotNull().alias("_has_value")]
+        records,
+        keep=[F.col("timestamp").alias("arrival"), "partition", "offset", digest.alias("_digest")],
     )
     decoded = [F.col(c) for c in ("vehicle_id", "route_id", "timestamp", "lat", "lon",
                                    "speed_kmh", "delay_seconds", "occupancy")]
     unreadable = F.lit(True)
     for c in decoded:
         unreadable = unreadable & c.isNull()
-    hourly = (
+    lag_micros = F.unix_micros("arrival") - F.unix_micros("event_time")
+    per_payload_hour = (
         obs.select(
             timekeys.utc_hour_start("arrival").alias("arrival_hour"),
+            "_digest",
+            F.struct("arrival", "partition", "offset").alias("_order"),
             unreadable.alias("_unreadable"),
             F.col("route_id").isNull().alias("_null_route"),
             F.col("delay_seconds").isNull().alias("_null_delay"),
             (F.col("timestamp").isNotNull() & F.col("event_time").isNull()).alias("_bad_epoch"),
-            (F.unix_micros("arrival") - F.unix_micros("event_time") > late_seconds * 1_000_000).alias("_late"),
-            (F.col("event_time") > F.col("arrival")).alias("_ahead"),
-            "_has_value",
+            F.coalesce(lag_micros > late_seconds * 1_000_000, F.lit(False)).alias("_late"),
+            F.coalesce(F.col("event_time") > F.col("arrival"), F.lit(False)).alias("_ahead"),
         )
-        .groupBy("arrival_hour")
+        .groupBy("arrival_hour", "_digest")
         .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if("_unreadable").alias("unreadable"),
-            F.count_if("_null_route").alias("null_route"),
-            F.count_if("_null_delay").alias("null_delay"),
-            F.count_if("_bad_epoch").alias("bad_epoch"),
-            F.count_if(F.coalesce("_late", F.lit(False))).alias("late"),
-            F.count_if(F.coalesce("_ahead", F.lit(False))).alias("ahead"),
-            F.count_if("_has_value").alias("_with_value"),
+            F.count(F.lit(1)).alias("_records"),
+            F.count_if("_unreadable").alias("_unreadable"),
+            F.count_if("_null_route").alias("_null_route"),
+            F.count_if("_null_delay").alias("_null_delay"),
+            F.count_if("_bad_epoch").alias("_bad_epoch"),
+            F.count_if("_late").alias("_late"),
+            F.count_if("_ahead").alias("_ahead"),
+            F.min("_order").alias("_first"),
         )
     )
-    firsts = (
-        records.where(F.col("value").isNotNull())
-        .groupBy(F.unhex(F.sha2("value", 256)).alias("_digest"), F.length("value").alias("_bytes"))
-        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"))
-        .select(timekeys.utc_hour_start(F.col("_first.timestamp")).alias("arrival_hour"))
-        .groupBy("arrival_hour")
-        .agg(F.count(F.lit(1)).alias("_firsts"))
+    hours_of_payload = Window.partitionBy("_digest")
+    first_hour = F.col("_first") == F.min("_first").over(hours_of_payload)
+    # Every record of a payload is a repeat except its first one; NULL values never repeat.
+    repeats = F.when(F.col("_digest").isNull(), F.lit(0)).otherwise(
+        F.col("_records") - F.when(first_hour, F.lit(1)).otherwise(F.lit(0))
     )
-    return hourly.join(firsts, "arrival_hour", "left").select(
-        "arrival_hour",
-        "records",
-        "unreadable",
-        "null_route",
-        "null_delay",
-        "bad_epoch",
-        "late",
-        "ahead",
-        (F.col("_with_value") - F.coalesce("_firsts", F.lit(0))).cast("long").alias("repeated"),
+    return (
+        per_payload_hour.withColumn("_repeats", repeats)
+        .groupBy("arrival_hour")
+        .agg(
+            F.sum("_records").cast("long").alias("records"),
+            F.sum("_unreadable").cast("long").alias("unreadable"),
+            F.sum("_null_route").cast("long").alias("null_route"),
+            F.sum("_null_delay").cast("long").alias("null_delay"),
+            F.sum("_bad_epoch").cast("long").alias("bad_epoch"),
+            F.sum("_late").cast("long").alias("late"),
+            F.sum("_ahead").cast("long").alias("ahead"),
+            F.sum("_repeats").cast("long").alias("repeated"),
+        )
     )
