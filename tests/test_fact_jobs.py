@@ -47,3 +47,64 @@ def test_local_time_jobs_match_duckdb(spark, sf01, tz):
     restamp_sql = sql.RESTAMP_FACTS_UTC_SQL.replace("(event_time AT TIME ZONE 'UTC')", local)
     got = jobs.restamp_facts_local_time(spark, sf01, tz=tz)
     assert_same_rows(rows_of_spark(got), rows_of_duck(con, restamp_sql))
+
+
+def _episodes_by_scan(rows, severe=300, gap=900):
+    """Reference: walk each vehicle's points in time order."""
+    import collections
+
+    points = collections.defaultdict(dict)
+    for vehicle, t, delay, route in rows:
+        best = points[vehicle].get(t)
+        points[vehicle][t] = (max(best[0], delay), min(best[1], route)) if best else (delay, route)
+    out = []
+    for vehicle, by_time in points.items():
+        current, last_t = None, None
+        for t in sorted(by_time):
+            delay, route = by_time[t]
+            if delay >= severe:
+                if current is not None and t - last_t <= gap:
+                    current["ended"], current["points"] = t, current["points"] + 1
+                    current["max"] = max(current["max"], delay)
+                else:
+                    if current is not None:
+                        out.append(current)
+                    current = {"vehicle": vehicle, "started": t, "ended": t, "points": 1, "max": delay, "route": route}
+            elif current is not None:
+                out.append(current)
+                current = None
+            last_t = t
+        if current is not None:
+            out.append(current)
+    return sorted((e["vehicle"], e["started"], e["ended"], e["points"], e["max"], e["route"]) for e in out)
+
+
+def test_episodes_across_midnight_match_a_sequential_scan(spark):
+    import datetime as dt
+    import random
+
+    from headway.operators.analytics import severe_delay_episodes
+    from tests.builders import facts
+
+    rng = random.Random(7)
+    midnight = 1704153600  # 2024-01-02 00:00:00 UTC
+    rows = []
+    # Made-up observations clustered around two midnights, with repeats.
+    for vehicle in ["v1", "v2", "v3", "v4", "v5", "v6"]:
+        for _ in range(60):
+            t = midnight + rng.choice([0, 86400]) + rng.randint(-5400, 5400)
+            delay = rng.choice([10, 100, 320, 400, 600, 299, 300])
+            route = rng.choice(["r1", "r2"])
+            rows.append((vehicle, t, delay, route))
+            if rng.random() < 0.1:
+                rows.append((vehicle, t, delay, route))
+    df = facts(spark, [
+        {"vehicle_id": v, "event_time": dt.datetime.fromtimestamp(t, dt.timezone.utc).replace(tzinfo=None),
+         "delay_seconds": d, "route_id": r} for v, t, d, r in rows
+    ])
+    got = sorted(
+        (r.vehicle_id, int(r.started.replace(tzinfo=dt.timezone.utc).timestamp()),
+         int(r.ended.replace(tzinfo=dt.timezone.utc).timestamp()), r.points, r.max_delay_seconds, r.route_id)
+        for r in severe_delay_episodes(df).collect()
+    )
+    assert got == _episodes_by_scan(rows)
