@@ -13,8 +13,12 @@ from headway.schemas import FACT_COLUMNS, OBSERVATION_COLUMNS
 
 
 def run_start() -> datetime:
-    """Start time of a batch run, stamped on every row the run appends."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """Start time of a batch run, stamped on every row the run appends.
+
+    Time-zone aware, so Spark reads the same instant whatever the driver's
+    local zone.
+    """
+    return datetime.now(timezone.utc)
 
 
 def facts_from_observations(obs: DataFrame, tz: str = "UTC",

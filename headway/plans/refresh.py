@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from headway.functions.archives import unpack_archives
 from headway.operators import feeds
 from headway.operators.facts import facts_from_observations
+from headway.operators.facts import run_start as facts_run_start
 from headway.operators.telemetry import observations
 from headway.plans.feeds import write_feed_table
 from headway.plans.performance import performance_for_dates
@@ -57,16 +58,23 @@ def read_performance(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_fact_stream(records: DataFrame, facts_path: str, checkpoint: str, tz: str = "UTC",
-                      available_now: bool = True, interval: str = "10 seconds"):
+                      available_now: bool = True, interval: str = "10 seconds",
+                      run_start: dt.datetime | None = None):
     """Streaming query turning telemetry records into facts, each record exactly once.
 
     The checkpoint remembers which records were processed and the file sink's
     log commits every micro-batch atomically, so reruns and restarts add
     nothing twice.  Facts are filed by event date: a late record lands in its
     event date's partition while earlier partitions keep their files.
-    ingestion_ts is the start time of the micro-batch that added the row.
+    ingestion_ts is the start of the run that added the row: ``run_start``
+    (by default, now) for a bounded ``availableNow`` run, the micro-batch
+    time for a continuous stream.
     """
-    facts = facts_from_observations(observations(records, keep=[]), tz=tz, now=F.current_timestamp())
+    if available_now:
+        stamp = F.lit(run_start or facts_run_start()).cast("timestamp")
+    else:
+        stamp = F.current_timestamp()
+    facts = facts_from_observations(observations(records, keep=[]), tz=tz, now=stamp)
     writer = (
         facts.writeStream.format("parquet")
         .option("path", facts_path)
@@ -80,12 +88,14 @@ def start_fact_stream(records: DataFrame, facts_path: str, checkpoint: str, tz:
 
 def build_delay_facts_incremental(spark: SparkSession, root: str, tz: str = "UTC",
                                   facts_path: str | None = None,
-                                  checkpoint: str | None = None) -> DataFrame:
+                                  checkpoint: str | None = None,
+                                  run_start: dt.datetime | None = None) -> DataFrame:
     """Bring the fact lake up to date with every record not yet processed; return the lake."""
     base = fresh_dir(spark, "delay-facts") if facts_path is None else None
     facts_path = facts_path or f"{base}/facts"
     checkpoint = checkpoint or f"{base or facts_path}/_checkpoint"
-    query = start_fact_stream(stream_retained_topic(spark, root), facts_path, checkpoint, tz=tz)
+    query = start_fact_stream(stream_retained_topic(spark, root), facts_path, checkpoint, tz=tz,
+                              run_start=run_start)
     query.awaitTermination()
     return read_fact_lake(spark, facts_path)
 
@@ -103,9 +113,10 @@ def refresh_route_performance(spark: SparkSession, root: str, lake: str | None =
     lake = lake or fresh_dir(spark, "transit-lake")
     facts_path = f"{lake}/delay_facts"
     marker = f"{lake}/_checkpoints/route_performance_current_through"
-    run_start = spark.sql("SELECT current_timestamp() AS t").first()["t"]
+    run_start = facts_run_start()
     facts = build_delay_facts_incremental(
-        spark, root, facts_path=facts_path, checkpoint=f"{lake}/_checkpoints/delay_facts"
+        spark, root, facts_path=facts_path, checkpoint=f"{lake}/_checkpoints/delay_facts",
+        run_start=run_start,
     )
     perf_path = f"{lake}/route_performance"
     since = _read_marker(spark, marker)
