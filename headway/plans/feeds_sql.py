@@ -1,3 +1,3 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs of ``feeds.py``."""
+"""Independent SQL statements (DuckDB dialect) for the feed jobs of ``feeds.py``."""
 
 ORACLES: dict[str, str] = {}

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fact-table jobs of ``performance.py``.
+"""Independent SQL statements (DuckDB dialect) for the fact-table jobs of ``performance.py``.
 
 Each statement restates what a job returns over views named after the
 tables (``delay_facts``, ``landed_feed_files``), so tests can compare the

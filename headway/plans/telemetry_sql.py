@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the telemetry jobs of ``telemetry.py``.
+"""Independent SQL statements (DuckDB dialect) for the telemetry jobs of ``telemetry.py``.
 
 DuckDB decodes the payload with its JSON functions, accepting a field only
 when its JSON type fits, as Spark's permissive parser does: integers for the

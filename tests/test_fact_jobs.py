@@ -50,7 +50,7 @@ def test_local_time_jobs_match_duckdb(spark, sf01, tz):
 
 
 def _episodes_by_scan(rows, severe=300, gap=900):
-    """Reference: walk each vehicle's points in time order."""
+    """Sequential answer: walk each vehicle's points in time order."""
     import collections
 
     points = collections.defaultdict(dict)
