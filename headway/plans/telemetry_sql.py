@@ -231,7 +231,22 @@ SELECT vehicle_id, service_date, route_id, gap_start, gap_end,
 FROM gaps WHERE epoch(gap_end) - epoch(gap_start) > 1800
 """
 
+ROUTE_DISRUPTION_INCIDENTS_SQL = "WITH alerts AS (" + DETECT_ROUTE_DISRUPTIONS_SQL + """
+), flagged AS (
+    SELECT *, CASE WHEN lag(window_end) OVER (PARTITION BY route_id ORDER BY window_start) = window_start
+                   THEN 0 ELSE 1 END AS new_incident
+    FROM alerts
+), numbered AS (
+    SELECT *, sum(new_incident) OVER (PARTITION BY route_id ORDER BY window_start) AS incident
+    FROM flagged
+)
+SELECT route_id, min(window_start) AS started, max(window_end) AS ended, count(*) AS windows,
+       sum(observations) AS observations, sum(severe) AS severe, max(severe_share) AS peak_severe_share
+FROM numbered GROUP BY route_id, incident
+"""
+
 ORACLES = {
+    "route_disruption_incidents": ROUTE_DISRUPTION_INCIDENTS_SQL,
     "vehicle_reporting_gaps": VEHICLE_REPORTING_GAPS_SQL,
     "backfill_raw_telemetry": BACKFILL_RAW_TELEMETRY_SQL,
     "quarantine_malformed_telemetry": QUARANTINE_SQL,
