@@ -154,3 +154,27 @@ def test_refresh_after_new_records_equals_full_build(spark, sf001, scratch):
     final = refresh.refresh_route_performance(spark, scratch, lake=lake)
     expected = rows_of_duck(duck(sf001), telemetry_sql.BUILD_ROUTE_PERFORMANCE_FROM_TELEMETRY_SQL)
     assert_same_rows(rows_of_spark(final), expected)
+
+
+def test_calendar_history_replaces_only_written_snapshots(spark, sf01, scratch):
+    from headway.plans import feeds as feed_jobs
+
+    path = f"{scratch}/calendar"
+    history = feed_jobs.curate_calendar_history(spark, sf01)
+    feed_jobs.write_calendar_history(history, path)
+    total = spark.read.parquet(path).count()
+    one_day = history.where(F.col("ingestion_date") == F.lit("2024-03-11").cast("date"))
+    feed_jobs.write_calendar_history(one_day, path)
+    assert spark.read.parquet(path).count() == total == history.count()
+
+
+def test_repaired_facts_are_written_by_service_date(spark, sf001, scratch):
+    from headway.plans import performance as perf_jobs
+
+    path = f"{scratch}/repaired"
+    repaired = perf_jobs.dedupe_fact_reappends(spark, sf001)
+    perf_jobs.write_repaired_facts(repaired, path)
+    back = read_fact_lake(spark, path)
+    assert back.count() == repaired.count()
+    assert back.where(F.col("service_date").isNull()).count() == repaired.where(F.col("service_date").isNull()).count()
+    assert any(name.startswith("service_date=") for name in os.listdir(path))
