@@ -47,16 +47,26 @@ def arrival_lag_percentiles(records: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_distinct_vehicles(records: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Records and a HyperLogLog++ estimate of distinct vehicles per route and UTC hour.
-
-    Each map task ships one sketch per group it saw; ``rsd`` 0.02 keeps a
-    sketch at 4,096 registers (about 3 KB) while fleets of a route-hour (up
-    to thousands of vehicles) stay well inside a 5 percent error.
+def approx_distinct_vehicles(records: DataFrame, method: str = "exact", rsd: float = 0.02) -> DataFrame:
+    """Records and the number of distinct vehicles per route and UTC hour.
+
+    ``method="exact"`` (the default) counts distinct vehicles with Spark's
+    two-level distinct aggregation: (route-hour, vehicle) pairs are folded
+    map-side, then one partial count per route-hour and task is shuffled.  A
+    route-hour's vehicles are bounded by the fleet, so this moves less data
+    than shipping a sketch per route-hour and task, and it has no error.
+    ``method="sketch"`` uses a HyperLogLog++ sketch with relative standard
+    deviation ``rsd``, for groups whose cardinality is not bounded.
     """
     obs = observations(records, keep=[]).where(
         F.col("route_id").isNotNull() & F.col("event_time").isNotNull()
     )
+    if method == "exact":
+        vehicles = F.count_distinct("vehicle_id")
+    elif method == "sketch":
+        vehicles = F.approx_count_distinct("vehicle_id", rsd)
+    else:
+        raise ValueError(f"unknown method {method!r}; use 'exact' or 'sketch'")
     return (
         obs.select(
             "route_id",
@@ -65,10 +75,7 @@ def approx_distinct_vehicles(records: DataFrame, rsd: float = 0.02) -> DataFrame
             "vehicle_id",
         )
         .groupBy("route_id", "service_date", "service_hour")
-        .agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("vehicles_est"),
-        )
+        .agg(F.count(F.lit(1)).alias("observations"), vehicles.cast("double").alias("vehicles_est"))
     )
 
 

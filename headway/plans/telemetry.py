@@ -104,8 +104,9 @@ def approx_arrival_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return quality.arrival_lag_percentiles(telemetry_records(spark, root))
 
 
-def approx_distinct_vehicles_route_hour(spark: SparkSession, root: str) -> DataFrame:
-    return quality.approx_distinct_vehicles(telemetry_records(spark, root))
+def approx_distinct_vehicles_route_hour(spark: SparkSession, root: str, method: str = "exact") -> DataFrame:
+    """Distinct vehicles per route and hour: exact by default, or a HyperLogLog++ sketch."""
+    return quality.approx_distinct_vehicles(telemetry_records(spark, root), method=method)
 
 
 def delay_rule_bands(spark: SparkSession, root: str) -> DataFrame:

@@ -77,7 +77,8 @@ def test_arrival_lag_percentiles_within_bounds(spark, sf01):
                      (0.5, 0.99, 0.999))
 
 
-def test_distinct_vehicle_estimates_within_five_percent(spark, sf01):
+@pytest.mark.parametrize("method", ["exact", "sketch"])
+def test_distinct_vehicle_estimates_within_five_percent(spark, sf01, method):
     exact = {
         (r, d, h): (n, v)
         for r, d, h, n, v in duck(sf01).execute(
@@ -87,7 +88,7 @@ def test_distinct_vehicle_estimates_within_five_percent(spark, sf01):
             " GROUP BY 1, 2, 3"
         ).fetchall()
     }
-    rows = telemetry_jobs.approx_distinct_vehicles_route_hour(spark, sf01).collect()
+    rows = telemetry_jobs.approx_distinct_vehicles_route_hour(spark, sf01, method=method).collect()
     assert len(rows) == len(exact)
     for r in rows:
         n, v = exact[(r.route_id, r.service_date, r.service_hour)]
