@@ -245,7 +245,16 @@ SELECT route_id, min(window_start) AS started, max(window_end) AS ended, count(*
 FROM numbered GROUP BY route_id, incident
 """
 
+DISTINCT_VEHICLES_ROUTE_HOUR_SQL = DECODED + """
+SELECT route_id, CAST(event_time AS DATE) AS service_date,
+       CAST(hour(event_time) AS INTEGER) AS service_hour,
+       count(*) AS observations, CAST(count(DISTINCT vehicle_id) AS DOUBLE) AS vehicles_est
+FROM obs WHERE route_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 ORACLES = {
+    "approx_distinct_vehicles_route_hour": DISTINCT_VEHICLES_ROUTE_HOUR_SQL,
     "route_disruption_incidents": ROUTE_DISRUPTION_INCIDENTS_SQL,
     "vehicle_reporting_gaps": VEHICLE_REPORTING_GAPS_SQL,
     "backfill_raw_telemetry": BACKFILL_RAW_TELEMETRY_SQL,
