@@ -33,8 +33,11 @@ def shared_dir(spark: SparkSession) -> str:
     session's checkpoint directory; a cluster session must name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        # Dataset.checkpoint() writes under the context's directory.
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or context_dir
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""

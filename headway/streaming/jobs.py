@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from headway.operators import performance
 from headway.operators.facts import facts_from_observations
 from headway.operators.telemetry import observations, raw_telemetry
-from headway.schemas import RAW_TELEMETRY, RAW_TELEMETRY_COLUMNS
-from headway.session import fresh_dir
+from headway.schemas import PERFORMANCE_COLUMNS, RAW_TELEMETRY, RAW_TELEMETRY_COLUMNS
+from headway.session import fresh_dir, shared_dir
 from headway.sinks.parquet import overwrite_partitioned
 from headway.sources.topic import read_topic, stream_retained_topic
 from headway.streaming import disruptions, positions
@@ -134,24 +134,60 @@ def start_live_performance(records: DataFrame, table_path: str, checkpoint: str,
     """Hourly route performance kept current from the stream.
 
     A stateful streaming aggregation holds one row of running sums per route
-    hour (bounded by routes x hours, not by records); no watermark, so a
-    record counts however late it arrives.  Each trigger rewrites the small
-    result table, partitioned by service_date.
+    hour (bounded by routes x hours, not by records); there is no watermark,
+    so a record counts however late it arrives.  In update mode each
+    micro-batch emits only the route hours it changed, which
+    :func:`merge_route_hours` folds into just the service_date partitions
+    they belong to, so a trigger never rewrites the whole history.
     """
     facts = facts_from_observations(observations(records, keep=[]), now=F.current_timestamp())
     perf = performance.route_hour_performance(facts)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        overwrite_partitioned(batch, table_path, ["service_date"])
+        merge_route_hours(batch, table_path)
 
     writer = (
-        perf.writeStream.outputMode("complete")
+        perf.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
 
 
+def merge_route_hours(changed: DataFrame, table_path: str) -> None:
+    """Replace changed route hours in the performance table, one date partition at a time.
+
+    Rows of the touched dates that did not change are carried over; the
+    merged dates are checkpointed (to the session's checkpoint folder) before
+    their partitions are overwritten, since the write replaces files the
+    merge reads.  Replaying a micro-batch gives the same table.
+    """
+    from headway.plans.refresh import read_performance
+
+    spark = changed.sparkSession
+    keys = ["route_id", "service_date", "service_hour"]
+    changed = changed.select(*PERFORMANCE_COLUMNS)
+    try:
+        current = read_performance(spark, table_path)
+        current.schema  # resolves the listing; fails when the table does not exist yet
+    except AnalysisException:
+        current = None
+    if current is None:
+        merged = changed
+    else:
+        dates = changed.select("service_date").distinct()
+        touched = current.join(dates, current["service_date"].eqNullSafe(dates["service_date"]), "left_semi")
+        kept = touched.join(
+            changed.select(*keys),
+            [touched[k].eqNullSafe(changed[k]) for k in keys],
+            "left_anti",
+        )
+        merged = kept.unionByName(changed)
+    shared_dir(spark)  # make sure a checkpoint folder is set
+    merged = merged.checkpoint(eager=True)
+    overwrite_partitioned(merged, table_path, ["service_date"], dynamic=True)
+
+
 def live_route_hour_performance(spark: SparkSession, root: str) -> DataFrame:
     from headway.plans.refresh import read_performance
 

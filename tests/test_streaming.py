@@ -115,3 +115,27 @@ def test_live_performance_restart_counts_each_record_once(spark, sf001, scratch)
     assert runs[0] == runs[1]
     total = sum(r[3] for r in runs[1])
     assert total == spark.read.parquet(f"{sf001}/telemetry_messages.parquet").count()
+
+
+def test_live_performance_merges_later_batches_into_touched_dates(spark, sf001, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from headway.plans import telemetry_sql
+    from headway.plans.refresh import read_performance
+    from headway.streaming.jobs import start_live_performance
+    from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+    table = pq.read_table(os.path.join(sf001, "telemetry_messages.parquet"))
+    topic = f"{scratch}/telemetry_messages.parquet"
+    os.makedirs(topic)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{topic}/part-0.parquet")
+    pq.write_table(table.slice(half), f"{topic}/part-1.parquet")
+    start_live_performance(
+        stream_retained_topic(spark, scratch, max_files_per_trigger=1), f"{scratch}/perf", f"{scratch}/ck",
+        available_now=True,
+    ).awaitTermination()
+    expected = rows_of_duck(duck(sf001), telemetry_sql.BUILD_ROUTE_PERFORMANCE_FROM_TELEMETRY_SQL)
+    assert_same_rows(rows_of_spark(read_performance(spark, f"{scratch}/perf")), expected)
