@@ -206,12 +206,16 @@ def curate_feed_snapshot(spark: SparkSession, root: str, snapshot_date=None,
     return write_curated_snapshot(landed, day, out_root)
 
 
+def snapshot_of_path(path: str = "path") -> F.Column:
+    """The snapshot date named by the yyyy-MM-dd folder of an archive path."""
+    return F.try_to_date(F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
 def landed_members(archives: DataFrame) -> DataFrame:
     """Unpacked wanted members as landed rows, plus the error of unreadable archives."""
     members = unpack_archives(archives)
-    snapshot = F.try_to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     return members.select(
-        "path", snapshot.alias("ingestion_date"), "file_name", "content", "error"
+        "path", snapshot_of_path().alias("ingestion_date"), "file_name", "content", "error"
     )
 
 
@@ -271,12 +275,22 @@ def ingest_feed_archive_daily(spark: SparkSession, root: str, snapshot_date=None
     what it landed.
     """
     archives = feed_archives(spark, root)
-    folder_date = F.try_to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     if snapshot_date is None:
         snapshot_date = latest_complete_archive(archives)
+        if snapshot_date is None:
+            raise feeds.FeedError("no delivered archive opens with all wanted members")
     day = dt.date.fromisoformat(str(snapshot_date))
     base = fresh_dir(spark, "feed-daily") if landing is None or out_root is None else None
     landing = landing or f"{base}/landed"
     out_root = out_root or f"{base}/curated"
-    land_archives(archives.where(folder_date == F.lit(day)), landing)
-    return write_curated_snapshot(landing_table(spark, landing), day, out_root)
+    todays = archives.where(snapshot_of_path() == F.lit(day))
+    land_archives(todays, landing)
+    unreadable = landed_members(todays).where(F.col("error").isNotNull()).select("path").collect()
+    if unreadable:
+        raise feeds.FeedError(f"archive {unreadable[0]['path']} for {day} could not be read")
+    try:
+        landed = landing_table(spark, landing)
+        landed.schema  # resolves the listing; fails when nothing was ever landed
+    except AnalysisException as err:
+        raise feeds.FeedError(f"no feed members landed for {day}") from err
+    return write_curated_snapshot(landed, day, out_root)

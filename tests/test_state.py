@@ -178,3 +178,10 @@ def test_repaired_facts_are_written_by_service_date(spark, sf001, scratch):
     assert back.count() == repaired.count()
     assert back.where(F.col("service_date").isNull()).count() == repaired.where(F.col("service_date").isNull()).count()
     assert any(name.startswith("service_date=") for name in os.listdir(path))
+
+
+def test_daily_ingest_of_unreadable_archive_fails_before_curated_writes(spark, sf01, scratch):
+    out = f"{scratch}/curated"
+    with pytest.raises(feeds.FeedError, match="could not be read"):
+        refresh.ingest_feed_archive_daily(spark, sf01, "2024-03-15", landing=f"{scratch}/landed", out_root=out)
+    assert not os.path.exists(out)
