@@ -1,8 +1,8 @@
 """Readers for timetable feed files landed as plain files.
 
-Landed members are files ``<root>/ingestion_date=<yyyy-MM-dd>/<name>`` (a
-member may also be a folder of that name holding the text written by
-Spark).  :func:`read_landed_folder` reads each file whole, as one row, into
+Landed members are files ``<root>/ingestion_date=<yyyy-MM-dd>/<name>``; a
+member may also be a folder ``<name>`` or ``file_name=<name>`` holding the
+file.  :func:`read_landed_folder` reads each file whole, as one row, into
 the (ingestion_date, file_name, content) shape every feed job takes.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from headway.schemas import FEED_MEMBERS
 
 _DATE = r"ingestion_date=(\d{4}-\d{2}-\d{2})"
-_NAME = r"/(routes\.txt|stops\.txt|trips\.txt|calendar\.txt)(/|$)"
+_NAME = r"/(?:file_name=)?(routes\.txt|stops\.txt|trips\.txt|calendar\.txt)(/|$)"
 
 
 def read_landed_folder(spark: SparkSession, root: str) -> DataFrame:
