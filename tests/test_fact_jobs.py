@@ -108,3 +108,21 @@ def test_episodes_across_midnight_match_a_sequential_scan(spark):
         for r in severe_delay_episodes(df).collect()
     )
     assert got == _episodes_by_scan(rows)
+
+
+def test_crowded_hours_keep_every_tie_at_the_cut(spark):
+    import datetime as dt
+
+    from headway.operators.analytics import crowded_route_hours
+    from tests.builders import facts
+
+    # Made-up route hours: 5 at occupancy 60, then 30 tied at 50.
+    rows = []
+    for i in range(35):
+        rows.append({"route_id": f"r{i}", "event_time": dt.datetime(2024, 1, 1, 8, 0),
+                     "service_date": dt.date(2024, 1, 1), "service_hour": 8,
+                     "occupancy": 60 if i < 5 else 50})
+    got = crowded_route_hours(facts(spark, rows), k=20).collect()
+    assert len(got) == 35
+    assert {r.occupancy_rank for r in got if r.avg_occupancy == 60} == {1}
+    assert {r.occupancy_rank for r in got if r.avg_occupancy == 50} == {6}
