@@ -138,6 +138,29 @@ def refresh_route_performance(spark: SparkSession, root: str, lake: str | None =
     return read_performance(spark, perf_path)
 
 
+def compact_fact_lake(spark: SparkSession, stream_lake: str, table_path: str,
+                      dates: Iterable[str | None] | None = None) -> DataFrame:
+    """Copy facts of the chosen service dates from a stream-owned lake into a compact table.
+
+    A checkpointed fact stream leaves a few files per micro-batch and date,
+    and its folder must not be rewritten in place (readers trust the sink's
+    log).  This copies the chosen dates (all by default) into a batch-owned
+    table, rebalanced so each date gets a few well-sized files, replacing
+    only those dates there.  Partition pruning keeps the read to the dates
+    asked for.
+    """
+    facts = read_fact_lake(spark, stream_lake)
+    if dates is not None:
+        chosen = list(dates)
+        real = [d for d in chosen if d is not None]
+        keep = F.col("service_date").isin([dt.date.fromisoformat(d) for d in real]) if real else F.lit(False)
+        if any(d is None for d in chosen):
+            keep = keep | F.col("service_date").isNull()
+        facts = facts.where(keep)
+    overwrite_partitioned(facts, table_path, ["service_date"], dynamic=True)
+    return read_fact_lake(spark, table_path)
+
+
 def _read_marker(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path).first()["current_through"]

@@ -185,3 +185,13 @@ def test_daily_ingest_of_unreadable_archive_fails_before_curated_writes(spark, s
     with pytest.raises(feeds.FeedError, match="could not be read"):
         refresh.ingest_feed_archive_daily(spark, sf01, "2024-03-15", landing=f"{scratch}/landed", out_root=out)
     assert not os.path.exists(out)
+
+
+def test_compacting_the_fact_lake_keeps_every_fact(spark, sf001, scratch):
+    lake = f"{scratch}/facts"
+    refresh.build_delay_facts_incremental(spark, sf001, facts_path=lake, checkpoint=f"{scratch}/ck")
+    source = read_fact_lake(spark, lake)
+    compact = refresh.compact_fact_lake(spark, lake, f"{scratch}/compact")
+    assert compact.exceptAll(source).count() == 0 and source.exceptAll(compact).count() == 0
+    one = refresh.compact_fact_lake(spark, lake, f"{scratch}/compact", dates=["2024-03-05"])
+    assert one.count() == source.count()  # re-copying one date replaces only that date
