@@ -242,16 +242,16 @@ def delay_per_trip(spark: SparkSession, root: str, snapshot_date=None) -> DataFr
         F.sum(delays.on_time_flag("delay_seconds")).alias("_on_time"),
         F.sum(delays.severe_flag("delay_seconds")).alias("_severe"),
     )
+    # The facts' date range bounds the service days to expand (one row).
     first_day, last_day = facts.agg(F.min("service_date"), F.max("service_date")).first()
+    if first_day is None:
+        first_day = last_day = day  # no dated facts: every trip gets zero observations
     trips = feeds.curate(landed, "trips.txt", day)
     pairs = trips.select("route_id", "service_id").where(F.col("route_id").isNotNull()).distinct()
-    if first_day is None:
-        running = pairs.select("route_id", "service_id", F.lit(None).cast("date").alias("service_date")).limit(0)
-    else:
-        running = pairs.join(
-            feeds.service_days(landed, day, first_day, last_day).withColumnRenamed("service_day", "service_date"),
-            "service_id",
-        )
+    running = pairs.join(
+        feeds.service_days(landed, day, first_day, last_day).withColumnRenamed("service_day", "service_date"),
+        "service_id",
+    )
     per_pair = (
         running.join(route_days, ["route_id", "service_date"])
         .groupBy("route_id", "service_id")
