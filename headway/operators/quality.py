@@ -96,17 +96,36 @@ def delay_rule_bands(records: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_messages(records: DataFrame) -> DataFrame:
+def _digest(value: str = "value") -> F.Column:
+    """SHA-256 digest and length of the payload bytes: a 40-byte key for equal bytes."""
+    return F.struct(F.unhex(F.sha2(value, 256)).alias("sha"), F.length(value).alias("bytes"))
+
+
+def duplicate_messages(records: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
     """Payload byte strings received more than once, with copies and arrival range.
 
-    Records are grouped by their exact bytes with map-side partial
-    aggregation, so even a payload repeated millions of times is reduced
-    before the shuffle.  Each surviving payload is decoded once, after the
-    aggregation.
+    Payloads are compared by their exact bytes.  A first pass counts records
+    per payload digest (40 bytes per record cross the shuffle, folded
+    map-side) to find the payloads seen at least twice.  When those
+    candidates number at most ``broadcast_rows`` (checked), they are
+    broadcast and only the records that repeat cross the shuffle, grouped by
+    their exact bytes; beyond that bound every non-empty payload is grouped
+    by its bytes directly.  Each surviving payload is decoded once, after
+    the aggregation.
     """
+    present = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    candidates = (
+        present.groupBy(_digest().alias("_digest"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_digest")
+    )
+    if candidates.count() <= broadcast_rows:
+        present = present.withColumn("_digest", _digest()).join(
+            F.broadcast(candidates), "_digest", "left_semi"
+        )
     copies = (
-        records.where(F.col("value").isNotNull() & (F.length("value") > 0))
-        .groupBy("value")
+        present.groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_arrival"),
@@ -139,10 +158,7 @@ def quality_by_arrival_hour(records: DataFrame, late_seconds: int = 600) -> Data
     row per hour it arrived in, so the calendar bounds it) marks the hour of
     its first record; the counts are then summed per hour.
     """
-    digest = F.when(
-        F.col("value").isNotNull(),
-        F.struct(F.unhex(F.sha2("value", 256)).alias("sha"), F.length("value").alias("bytes")),
-    )
+    digest = F.when(F.col("value").isNotNull(), _digest())
     obs = observations(
         records,
         keep=[F.col("timestamp").alias("arrival"), "partition", "offset", digest.alias("_digest")],

@@ -76,3 +76,12 @@ def test_incidents_merge_adjacent_windows(spark):
         ("r1", t(60), t(75), 1, 8, 4, 0.5),
         ("r2", t(0), t(15), 1, 5, 3, 0.6),
     ]
+
+
+def test_duplicates_without_broadcast_match(spark, sf01):
+    from headway.operators.quality import duplicate_messages
+    from headway.sources.tables import telemetry_records
+
+    records = telemetry_records(spark, sf01)
+    exact = duplicate_messages(records, broadcast_rows=0)  # candidates over the bound: direct grouping
+    assert_same_rows(rows_of_spark(exact), rows_of_duck(duck(sf01), sql.DUPLICATE_MESSAGES_SQL))
