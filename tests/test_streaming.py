@@ -139,3 +139,13 @@ def test_live_performance_merges_later_batches_into_touched_dates(spark, sf001,
     ).awaitTermination()
     expected = rows_of_duck(duck(sf001), telemetry_sql.BUILD_ROUTE_PERFORMANCE_FROM_TELEMETRY_SQL)
     assert_same_rows(rows_of_spark(read_performance(spark, f"{scratch}/perf")), expected)
+
+
+def test_compacting_the_raw_lake_keeps_every_record(spark, sf001, scratch):
+    from headway.streaming.jobs import compact_raw_lake
+
+    raw = f"{scratch}/raw"
+    start_raw_ingest(stream_retained_topic(spark, sf001), raw, f"{scratch}/ck", available_now=True).awaitTermination()
+    source = read_raw_lake(spark, raw)
+    compact = compact_raw_lake(spark, raw, f"{scratch}/compact")
+    assert compact.exceptAll(source).count() == 0 and source.exceptAll(compact).count() == 0
