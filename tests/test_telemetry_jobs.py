@@ -83,5 +83,8 @@ def test_duplicates_without_broadcast_match(spark, sf01):
     from headway.sources.tables import telemetry_records
 
     records = telemetry_records(spark, sf01)
-    exact = duplicate_messages(records, broadcast_rows=0)  # candidates over the bound: direct grouping
-    assert_same_rows(rows_of_spark(exact), rows_of_duck(duck(sf01), sql.DUPLICATE_MESSAGES_SQL))
+    expected = rows_of_duck(duck(sf01), sql.DUPLICATE_MESSAGES_SQL)
+    # Digest pass with broadcast candidates, and with candidates over the bound.
+    for bound in (2_000_000, 0):
+        got = duplicate_messages(records, broadcast_rows=bound, small_input_bytes=0)
+        assert_same_rows(rows_of_spark(got), expected)
