@@ -24,6 +24,7 @@ def _col(c: Column | str) -> Column:
 
 
 def stream_delay_status(delay: Column | str = "delay_seconds") -> Column:
+    """The raw stream's status: SEVERE above 300 s, MINOR above 60 s, else ON_TIME (NULL included)."""
     d = _col(delay)
     return (
         F.when(d > SEVERE_SECONDS, F.lit("SEVERE"))
@@ -33,6 +34,7 @@ def stream_delay_status(delay: Column | str = "delay_seconds") -> Column:
 
 
 def fact_delay_status(delay: Column | str = "delay_seconds") -> Column:
+    """The fact status: SEVERE from 300 s, MINOR from 60 s, ON_TIME from 0 s, else EARLY (NULL included)."""
     d = _col(delay)
     return (
         F.when(d >= SEVERE_SECONDS, F.lit("SEVERE"))
@@ -43,6 +45,7 @@ def fact_delay_status(delay: Column | str = "delay_seconds") -> Column:
 
 
 def is_delayed(delay: Column | str = "delay_seconds") -> Column:
+    """The fact table's delayed flag: 1 from 60 s, else 0; never NULL."""
     return F.when(_col(delay) >= MINOR_SECONDS, F.lit(1)).otherwise(F.lit(0))
 
 

@@ -23,6 +23,7 @@ class FeedError(ValueError):
 
 def member_files(landed: DataFrame, file_name: str,
                  snapshot_date: dt.date | str | None = None) -> DataFrame:
+    """Landed rows of one member, optionally of one snapshot; both filters reach the scan."""
     files = landed.where(F.col("file_name") == file_name)
     if snapshot_date is not None:
         files = files.where(F.col("ingestion_date") == F.lit(snapshot_date).cast("date"))
@@ -36,6 +37,7 @@ def latest_snapshot(landed: DataFrame, file_name: str | None = None) -> dt.date
 
 
 def previous_snapshot(landed: DataFrame, before: dt.date, file_name: str) -> dt.date | None:
+    """The latest ingestion_date before ``before`` that holds ``file_name``."""
     files = landed.where((F.col("file_name") == file_name) & (F.col("ingestion_date") < F.lit(before)))
     return files.agg(F.max("ingestion_date")).first()[0]
 
@@ -229,6 +231,7 @@ def stops_diff(landed: DataFrame, old_date, new_date) -> DataFrame:
 
 
 def weekday_name(day) -> F.Column:
+    """Lower-case English weekday name of a date column."""
     return F.lower(F.date_format(day, "EEEE"))
 
 

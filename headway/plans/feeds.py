@@ -42,10 +42,12 @@ def curate_routes(spark: SparkSession, root: str, snapshot_date=None) -> DataFra
 
 
 def curate_stops(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
+    """Stops of one landed snapshot, columns chosen by name, values kept as text."""
     return _curated(spark, root, "stops.txt", snapshot_date, typed=False)
 
 
 def curate_trips(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
+    """Trips of one landed snapshot, columns chosen by name, values kept as text."""
     return _curated(spark, root, "trips.txt", snapshot_date, typed=False)
 
 
@@ -55,18 +57,22 @@ def curate_calendar(spark: SparkSession, root: str, snapshot_date=None) -> DataF
 
 
 def curate_routes_typed(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
+    """Routes of one snapshot with route_type as an int (NULL unless integer text)."""
     return _curated(spark, root, "routes.txt", snapshot_date, typed=True)
 
 
 def curate_stops_typed(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
+    """Stops of one snapshot with coordinates as doubles (NULL unless decimal text)."""
     return _curated(spark, root, "stops.txt", snapshot_date, typed=True)
 
 
 def curate_trips_typed(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
+    """Trips of one snapshot with direction_id as an int (NULL unless integer text)."""
     return _curated(spark, root, "trips.txt", snapshot_date, typed=True)
 
 
 def curate_calendar_typed(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
+    """Calendar of one snapshot with weekday flags as booleans ('1' true, '0' false)."""
     return _curated(spark, root, "calendar.txt", snapshot_date, typed=True)
 
 
@@ -90,10 +96,12 @@ def write_feed_table(table: DataFrame, file_name: str, path: str) -> None:
 
 
 def parse_feed_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed calendar record's validity dates as text and as parsed dates."""
     return feeds.parse_dates(landed_feed_files(spark, root))
 
 
 def feed_snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed date and wanted member: presence, missing columns, records, bad dates, readiness."""
     return feeds.validate_snapshots(landed_feed_files(spark, root))
 
 
@@ -129,6 +137,7 @@ def active_services_on_date(spark: SparkSession, root: str, snapshot_date=None,
 
 
 def trips_per_route(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
+    """Trips and distinct services per route and direction of one snapshot, with route names."""
     landed = landed_feed_files(spark, root)
     return feeds.trips_per_route(landed, _snapshot(landed, "trips.txt", snapshot_date))
 

@@ -62,6 +62,7 @@ def route_performance_partial_refresh(spark: SparkSession, root: str,
 
 
 def performance_for_dates(facts: DataFrame, dates: Iterable[str | None] | None) -> DataFrame:
+    """Route performance of the chosen UTC dates (None: every date), reading only their facts."""
     if dates is None:
         return performance.route_hour_performance(facts)
     wanted = list(dates)
@@ -92,18 +93,22 @@ def refresh_performance_dates(facts: DataFrame, path: str, dates: Iterable[str |
 
 
 def route_day_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measures per route and stored service_date, computed from the facts."""
     return performance.route_day_performance(delay_facts(spark, root))
 
 
 def network_hour_performance(spark: SparkSession, root: str) -> DataFrame:
+    """System-wide measures per stored date and hour, with routes and vehicles reporting."""
     return performance.network_hour_performance(delay_facts(spark, root))
 
 
 def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Measures per route and hour of day over all dates, with the days seen."""
     return performance.hour_of_day_profile(delay_facts(spark, root))
 
 
 def route_performance_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Route-hour, route-day and network-day measures in one result, told apart by level."""
     return performance.performance_rollup(delay_facts(spark, root))
 
 
@@ -147,32 +152,40 @@ def route_performance_repaired(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_append_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row per append run: rows, re-appended rows, NULL dates and dates touched."""
     return facts_ops.append_audit(delay_facts(spark, root))
 
 
 def chronically_delayed_routes(spark: SparkSession, root: str, min_on_time: float = 0.5) -> DataFrame:
+    """Routes ranked by their share of hours with pct_on_time below ``min_on_time``."""
     return analytics.chronically_delayed_routes(delay_facts(spark, root), min_on_time)
 
 
 def worst_routes_per_day(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """The ``top`` routes by mean delay on each service date, ties at the cut kept."""
     return analytics.worst_routes_per_day(delay_facts(spark, root), top)
 
 
 def route_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean delay per route, the previous day's mean and a seven-day pooled mean."""
     return analytics.route_delay_trend(delay_facts(spark, root))
 
 
 def severe_delay_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of each vehicle's consecutive severe-delay points, gaps of at most 15 minutes."""
     return analytics.severe_delay_episodes(delay_facts(spark, root))
 
 
 def vehicle_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle and service date: observations, routes, first and last event, delays."""
     return analytics.vehicle_day_summary(delay_facts(spark, root))
 
 
 def crowded_route_hours(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Route hours ranked by mean occupancy, the top ``k`` with ties at the cut kept."""
     return analytics.crowded_route_hours(delay_facts(spark, root), k)
 
 
 def approx_delay_percentiles_route_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 delay per route and service date."""
     return analytics.approx_delay_percentiles(delay_facts(spark, root))

@@ -97,10 +97,12 @@ def write_quarantine(faults: DataFrame, path: str) -> None:
 
 
 def late_event_filing(spark: SparkSession, root: str) -> DataFrame:
+    """Records per arrival date and event date, with the largest arrival lag."""
     return quality.late_event_filing(telemetry_records(spark, root))
 
 
 def approx_arrival_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p99 and p99.9 arrival lag per arrival date."""
     return quality.arrival_lag_percentiles(telemetry_records(spark, root))
 
 
@@ -110,14 +112,17 @@ def approx_distinct_vehicles_route_hour(spark: SparkSession, root: str, method:
 
 
 def delay_rule_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Records per combination of the three delay rules, NULL delays counted apart."""
     return quality.delay_rule_bands(telemetry_records(spark, root))
 
 
 def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads received more than once, with copies and first and last arrival."""
     return quality.duplicate_messages(telemetry_records(spark, root))
 
 
 def telemetry_quality_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly quality profile by arrival hour: unreadable, missing, bad epochs, late, repeats."""
     return quality.quality_by_arrival_hour(telemetry_records(spark, root))
 
 

@@ -18,10 +18,12 @@ LANDED_FEED_FILES = "landed_feed_files"
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table under ``root`` as a DataFrame."""
     return spark.read.parquet(table_path(root, name))
 
 

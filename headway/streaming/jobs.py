@@ -122,6 +122,7 @@ def ingest_since(records: DataFrame, raw_path: str, checkpoint: str,
 
 
 def read_tail_lake(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The tail job's raw lake, empty when nothing has arrived yet."""
     try:
         return read_raw_lake(spark, raw_path)
     except AnalysisException:  # nothing has arrived yet
@@ -205,6 +206,7 @@ def merge_route_hours(changed: DataFrame, table_path: str) -> None:
 
 
 def live_route_hour_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Live route performance over a retained topic table, run to the end of the table."""
     from headway.plans.refresh import read_performance
 
     base = fresh_dir(spark, "live-performance")
@@ -236,6 +238,7 @@ def start_vehicle_positions(records: DataFrame, table_path: str, checkpoint: str
 
 
 def vehicle_last_position(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle's latest position over a retained topic table, run to the end of the table."""
     base = fresh_dir(spark, "vehicle-positions")
     start_vehicle_positions(
         stream_retained_topic(spark, root), f"{base}/table", f"{base}/_checkpoint", available_now=True
