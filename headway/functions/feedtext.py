@@ -33,11 +33,11 @@ _BATCH_ROWS = 8192
 # value lets executors run them without the package installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-csv.field_size_limit(sys.maxsize)
-
 
 def split_records(text: str) -> Iterator[list[str]]:
     """CSV records of one file in file order; the header comes first."""
+    # Set here rather than at import: executors receive this function by value.
+    csv.field_size_limit(sys.maxsize)
     if text.startswith(BOM):
         text = text[1:]
     for record in csv.reader(io.StringIO(text, newline=""), strict=False):

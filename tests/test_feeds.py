@@ -241,3 +241,11 @@ def test_curation_matches_duckdb_csv_reader(spark, sf01, scratch, member):
         ).fetchall()
         got = [tuple(r)[:-1] for r in feeds.curate(table, member, row.ingestion_date).collect()]
         assert sorted(got, key=repr) == sorted([tuple(r) for r in expected], key=repr), (row.ingestion_date, member)
+
+
+def test_very_long_field_is_read_whole(spark):
+    # Made-up stop with a 300,000-character name, beyond the csv module's default field limit.
+    name = "x" * 300_000
+    table = landed(spark, [(D1, "stops.txt", f"stop_id,stop_name,stop_lat,stop_lon\n1,{name},50.1,8.6\n")])
+    [row] = feeds.curate(table, "stops.txt", D1).collect()
+    assert row.stop_name == name
