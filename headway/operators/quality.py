@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from headway.functions import delays, timekeys
 from headway.functions.payload import parse_payload, payload_text
 from headway.operators.telemetry import observations
+from headway.session import shared_dir
 
 
 def late_event_filing(records: DataFrame) -> DataFrame:
@@ -133,6 +134,10 @@ def duplicate_messages(records: DataFrame, broadcast_rows: int = 2_000_000,
         .where(F.col("_n") >= 2)
         .select("_digest")
     )
+    # Materialise the candidates once in the shared checkpoint folder: the
+    # count and the broadcast then read them instead of rescanning the input.
+    shared_dir(records.sparkSession)
+    candidates = candidates.checkpoint(eager=True)
     if candidates.count() <= broadcast_rows:
         present = present.withColumn("_digest", _digest()).join(
             F.broadcast(candidates), "_digest", "left_semi"
