@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import feeds
-from headway.plans import refresh
+from headway.plans import landing, refresh
 from headway.plans import telemetry as telemetry_jobs
 from headway.sinks.parquet import overwrite_partitioned
 from headway.sources.tables import delay_facts, read_fact_lake
@@ -99,24 +99,24 @@ def test_static_and_dynamic_overwrite(spark, scratch):
 
 
 def test_land_feed_archives_replaces_same_date_only(spark, sf01, scratch):
-    landing = f"{scratch}/landed"
-    first = refresh.land_feed_archives(spark, sf01, landing=landing)
+    landed_at = f"{scratch}/landed"
+    first = landing.land_feed_archives(spark, sf01, landing=landed_at)
     rows = first.collect()
     assert {r.ingestion_date for r in rows} == {dt.date(2024, 3, 12), dt.date(2024, 3, 13), dt.date(2024, 3, 14)}
-    again = refresh.land_feed_archives(spark, sf01, landing=landing)
+    again = landing.land_feed_archives(spark, sf01, landing=landed_at)
     assert again.count() == len(rows)  # same date and name replaced, not added
 
 
 def test_daily_ingest_fails_before_curated_writes(spark, sf01, scratch):
     out = f"{scratch}/curated"
     with pytest.raises(feeds.FeedError, match="trips.txt"):
-        refresh.ingest_feed_archive_daily(spark, sf01, "2024-03-13", landing=f"{scratch}/landed", out_root=out)
+        landing.ingest_feed_archive_daily(spark, sf01, "2024-03-13", landing=f"{scratch}/landed", out_root=out)
     assert not os.path.exists(out)
     assert spark.read.parquet(f"{scratch}/landed").count() == 3  # what it landed stays
 
 
 def test_daily_ingest_curates_a_complete_archive(spark, sf01, scratch):
-    summary = refresh.ingest_feed_archive_daily(
+    summary = landing.ingest_feed_archive_daily(
         spark, sf01, "2024-03-14", landing=f"{scratch}/landed", out_root=f"{scratch}/curated"
     )
     rows = {r.table_name: r.rows for r in summary.collect()}
@@ -127,7 +127,7 @@ def test_daily_ingest_curates_a_complete_archive(spark, sf01, scratch):
 
 def test_curate_snapshot_without_trips_writes_nothing(spark, sf01, scratch):
     with pytest.raises(feeds.FeedError):
-        refresh.curate_feed_snapshot(spark, sf01, "2024-03-08", out_root=f"{scratch}/curated")
+        landing.curate_feed_snapshot(spark, sf01, "2024-03-08", out_root=f"{scratch}/curated")
     assert not os.path.exists(f"{scratch}/curated")
 
 
@@ -183,7 +183,7 @@ def test_repaired_facts_are_written_by_service_date(spark, sf001, scratch):
 def test_daily_ingest_of_unreadable_archive_fails_before_curated_writes(spark, sf01, scratch):
     out = f"{scratch}/curated"
     with pytest.raises(feeds.FeedError, match="could not be read"):
-        refresh.ingest_feed_archive_daily(spark, sf01, "2024-03-15", landing=f"{scratch}/landed", out_root=out)
+        landing.ingest_feed_archive_daily(spark, sf01, "2024-03-15", landing=f"{scratch}/landed", out_root=out)
     assert not os.path.exists(out)
 
 
