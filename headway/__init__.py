@@ -10,7 +10,10 @@ Layout:
     sources/    readers for the topic, the fact lake and landed feed files
     operators/  DataFrame -> DataFrame transforms (facts, performance, feeds, quality)
     sinks/      partitioned Parquet writers
-    plans/      end-to-end batch jobs that read tables and write results
+    plans/      end-to-end jobs that read tables and return or write results:
+                telemetry.py (topic), performance.py (fact table), feeds.py
+                (timetables), refresh.py (exactly-once facts, refreshes,
+                compaction), landing.py (archive landing and curation)
     streaming/  Structured Streaming jobs over the telemetry topic
 """
 
