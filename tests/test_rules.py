@@ -145,3 +145,24 @@ def test_range_edges_are_kept(spark):
     df = spark.createDataFrame([(-62135596800,), (253402300799,)], "e long")
     kept = df.select(timekeys.event_time("e").isNotNull().alias("k"), F.unix_seconds(timekeys.event_time("e")).alias("s"))
     assert sorted(tuple(r) for r in kept.collect()) == [(True, -62135596800), (True, 253402300799)]
+
+
+def test_replayed_messages_hold_exactly_the_eight_keys(spark):
+    import json
+
+    from headway.schemas import PAYLOAD_FIELDS
+
+    # Made-up records: one full payload, one with extra keys and missing fields, one unreadable.
+    recs = records(spark, [
+        payload(vehicle_id="v1", route_id="r1", timestamp=EPOCH, lat=50.1, lon=8.6,
+                speed_kmh=10, delay_seconds=5, occupancy=3),
+        '{"vehicle_id": "v2", "fw": "5.1", "route_id": "r\\"2"}',
+        "not json",
+    ])
+    decoded = decode_records(recs, keep=[])
+    for row in decoded.select(encode_payload().alias("value")).collect():
+        body = json.loads(bytes(row.value).decode("utf-8"))
+        assert list(body) == PAYLOAD_FIELDS
+    texts = [json.loads(bytes(r.value)) for r in decoded.select(encode_payload().alias("value")).collect()]
+    assert texts[1]["route_id"] == 'r"2' and texts[1]["speed_kmh"] is None
+    assert all(v is None for v in texts[2].values())
