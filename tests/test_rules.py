@@ -166,3 +166,14 @@ def test_replayed_messages_hold_exactly_the_eight_keys(spark):
     texts = [json.loads(bytes(r.value)) for r in decoded.select(encode_payload().alias("value")).collect()]
     assert texts[1]["route_id"] == 'r"2' and texts[1]["speed_kmh"] is None
     assert all(v is None for v in texts[2].values())
+
+
+def test_hour_bucket_keys_sort_as_text_in_time_order(spark):
+    epochs = [1704067200 + 3599 * i for i in range(0, 400, 7)] + [-62135596800, 253402300799]
+    df = spark.createDataFrame([(e,) for e in epochs], "e long").select(
+        "e", *timekeys.hour_bucket(timekeys.event_time("e"))
+    )
+    rows = df.toDF("e", "d", "h").collect()
+    by_time = [(r.d, r.h) for r in sorted(rows, key=lambda r: r.e)]
+    assert by_time == sorted(by_time)
+    assert all(len(h) == 2 for _, h in by_time)
