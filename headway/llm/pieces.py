@@ -15,7 +15,9 @@ from array import array
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,8 @@ from headway.llm.storage import documents_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _ANY = -1  # in place of a piece: the start, or a character without one; every piece fits after it
-_KNOWN_WORDS = 1_000_000
-_KNOWN_PAIRS = 2_000_000
+_KNOWN_WORDS = 500_000
+_KNOWN_PAIRS = 1_000_000
 
 
 class Pieces:
@@ -49,15 +51,18 @@ class Pieces:
         self.size = [len(self.names.get(i, " ")) for i in range(n)]
         self.longest = max(self.size)
         self.pairs: dict[int, bool] = {}
-        self.words: dict[str, array] = {}
+        self.words: dict[str, bytes] = {}  # by word, for one space before it
         self.found = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, p in self.names.items():
             # A piece that the merges never make can't end a segmentation.
             if len(p) == 1 or self._merged(p) == [p]:
                 self.found.add_word(p, i)
         self.found.make_automaton()
-        self.text = {i: p.replace(SPACE, " ").encode() for i, p in self.names.items()}
-        self.text |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        spelling = [self.names.get(i, "").replace(SPACE, " ").encode() for i in range(n)]
+        for b, i in enumerate(self.byte_ids):
+            spelling[i] = bytes([b])
+        self.spelling = pa.array(spelling + [x.removeprefix(b" ") for x in spelling], pa.binary())
+        self._literal_space = array("i", [self.byte_ids[b] for b in SPACE.encode()]).tobytes()
 
     def _merged(self, text: str) -> list[str]:
         """The merges of the vocabulary applied to a short text, best first."""
@@ -151,49 +156,50 @@ class Pieces:
         ids.reverse()
         return ids
 
-    def encode(self, text: str) -> array:
-        """Ids of ``text``.  No piece has a space after another character, so
-        paths meet before every run of spaces, and words seen before are looked up."""
-        ids = array("i")
-        if not text:
-            return ids
-        known, spaces = self.words, ""
-        for literal, part in enumerate(f" {text}".split(SPACE)):
-            if literal:
-                ids.extend(self.byte_ids[b] for b in SPACE.encode())
-            words = part.split(" ")
-            if words[0]:
-                self._word(words[0], ids)
-            for word in words[1:-1]:
-                spaces += SPACE
-                if word:
-                    found = known.get(spaces + word)
-                    if found is None:
-                        self._word(spaces + word, ids)
-                    else:
-                        ids += found
-                    spaces = ""
-            if len(words) > 1:
-                self._word(spaces + SPACE + words[-1], ids)
+    def encode(self, text: str) -> bytes:
+        """Ids of ``text`` as 32-bit integers.
+
+        No piece has a space after another character, so paths meet before
+        every run of spaces, and words seen before are looked up.
+        """
+        out: list[bytes] = []
+        for i, part in enumerate(f" {text}".split(SPACE) if text else ()):
+            if i:
+                out.append(self._literal_space)
+            before, *words = part.split(" ")
+            if before:
+                out.append(self._ids(before))
+            found = list(map(self.words.get, words))
+            if None in found:
                 spaces = ""
-        return ids
+                for k, word in enumerate(words):
+                    spaces += SPACE
+                    if found[k] is None:
+                        if not word and k + 1 < len(words):
+                            found[k] = b""  # goes with the next word
+                            continue
+                        found[k] = self._ids(spaces + word)
+                        if spaces == SPACE and 0 < len(word) <= 2 * self.longest:
+                            if len(self.words) >= _KNOWN_WORDS:
+                                self.words.clear()
+                            self.words[word] = found[k]
+                    elif len(spaces) > 1:
+                        found[k] = self._ids(spaces + word)
+                    spaces = ""
+            out += found
+        return b"".join(out)
 
-    def _word(self, word: str, ids: array) -> None:
-        found = self.words.get(word)
-        if found is None:
-            if len(word) > 2 * self.longest:
-                found = array("i", self.stream(word))
-            else:
-                found = array("i", self._within_window(word))
-                if len(self.words) >= _KNOWN_WORDS:
-                    self.words.clear()
-                self.words[word] = found
-        ids += found
+    def _ids(self, word: str) -> bytes:
+        return array("i", self._within_window(word) if len(word) <= 2 * self.longest else self.stream(word)).tobytes()
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` were made from; control pieces add nothing."""
-        text = b"".join(map(self.text.get, ids, [b""] * len(ids))) if ids else b""
-        return text.removeprefix(b" ").decode(errors="replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids were made from; control pieces add nothing, null stays null."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        ends = np.append(0, np.cumsum(sizes))
+        flat = ids.flatten().to_numpy().copy()
+        flat[ends[:-1][sizes > 0]] += len(self.size)  # the first piece loses the space that encoding added
+        whole = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pc.take(self.spelling, pa.array(flat))), b"")
+        return pc.if_else(ids.is_valid(), whole, None).cast(pa.string())
 
 
 def _shared(spark: SparkSession, model_path: str) -> str:
@@ -228,13 +234,11 @@ def encoded(docs: DataFrame, model_path: str, text: str = "text", ids: str = "pi
         for batch in batches:
             for part in range(0, batch.num_rows, 500):
                 rows = batch.slice(part, 500)
-                flat, ends = array("i"), array("i", [0])
                 texts = rows.column(rows.num_columns - 1)
-                for value in texts:
-                    if value.is_valid:
-                        flat += pieces.encode(value.as_py())
-                    ends.append(len(flat))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()), mask=texts.is_null())
+                found = [pieces.encode(t or "") for t in texts.to_pylist()]
+                ends = np.append(0, np.cumsum([len(x) // 4 for x in found])).astype(np.int32)
+                flat = pa.array(np.frombuffer(b"".join(found), np.int32))
+                lists = pa.ListArray.from_arrays(pa.array(ends), flat, mask=texts.is_null())
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], [*rest, ids])
 
     schema = df.drop(ids).schema.add(ids, ArrayType(IntegerType()))
@@ -250,8 +254,9 @@ def decoded(docs: DataFrame, model_path: str, ids: str = "piece_ids", text: str
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
         for batch in batches:
-            texts = [None if x is None else pieces.decode(x) for x in batch.column(batch.num_columns - 1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*rest, text])
+            for part in range(0, batch.num_rows, 500):
+                rows = batch.slice(part, 500)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pieces.decode(rows.column(rows.num_columns - 1))], [*rest, text])
 
     return df.mapInArrow(decode, df.drop(text).schema.add(text, "string"))
 
