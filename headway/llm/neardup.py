@@ -85,7 +85,8 @@ def near_pairs(pairs: DataFrame, items: DataFrame, texts: DataFrame, similarity:
 
     close = written(beside(pairs, items, "slots").mapInArrow(agree, "a long, b long"), "close")
     ids = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    wanted = texts.join(ids, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
+    # The same join at every size: how many ids there are grows with the corpus.
+    wanted = texts.join(ids.hint("merge"), "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
     shingles = written(wanted.mapInArrow(_multisets, "id long, shingles binary"), "shingles")
     return beside(close, shingles, "shingles").mapInArrow(compare, "a long, b long")
 
