@@ -67,7 +67,7 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, temperatu
     size = F.coalesce(F.char_length("text"), F.lit(0)).cast("long")
     sizes = docs.groupBy("source").agg(F.sum(size).alias("characters"), F.count(F.lit(1)).alias("documents"))
     rates = repetition_rates(sizes, weights, temperature, total).where("rate > 0")
-    parts = F.ceil(F.col("rate") / MOST_AT_ONCE).cast("int")
+    parts = F.greatest(F.ceil(F.col("rate") / MOST_AT_ONCE).cast("int"), F.lit(1))
     rates = written(rates.select("source", parts.alias("parts"), cumulative(F.col("rate") / parts).alias("upto")), "rates")
 
     # A sum of Poisson numbers is one again, which keeps the table of each source short.

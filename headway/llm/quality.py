@@ -26,16 +26,15 @@ WINDOW_WORDS = 5
 ROUNDS = 25
 
 # For each rule: a measure, then the condition for a good and for a bad vote.
-_SHARE_OF_WORDS = F.greatest(F.col("n_words"), F.lit(1))
-RULES: dict[str, tuple[Column, Callable[[Column], Column], Callable[[Column], Column]]] = {
-    "length": (F.col("n_words"), lambda x: x >= 50, lambda x: x < 10),
-    "symbols": (F.col("n_symbols") / _SHARE_OF_WORDS, lambda x: x < 0.05, lambda x: x > 0.2),
-    "repeats": (F.col("n_repeat_words") / _SHARE_OF_WORDS, lambda x: x < 0.05, lambda x: x > 0.2),
-    "letters": (F.col("n_letters") / F.greatest(F.col("word_chars"), F.lit(1)), lambda x: x > 0.93, lambda x: x < 0.85),
-    "lines": (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), lambda x: x < 0.1, lambda x: x > 0.5),
-    "word_length": (F.col("word_chars") / _SHARE_OF_WORDS, lambda x: x.between(3, 9), lambda x: (x < 2.5) | (x > 12)),
-    "capitals": (F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)), lambda x: x < 0.1, lambda x: x > 0.3),
-    "sentences": (F.col("n_stops") / _SHARE_OF_WORDS, lambda x: x > 0.02, lambda x: x < 0.002),
+RULES: dict[str, tuple[str, Callable[[Column], Column], Callable[[Column], Column]]] = {
+    "length": ("n_words", lambda x: x >= 50, lambda x: x < 10),
+    "symbols": ("n_symbols / greatest(n_words, 1)", lambda x: x < 0.05, lambda x: x > 0.2),
+    "repeats": ("n_repeat_words / greatest(n_words, 1)", lambda x: x < 0.05, lambda x: x > 0.2),
+    "letters": ("n_letters / greatest(word_chars, 1)", lambda x: x > 0.93, lambda x: x < 0.85),
+    "lines": ("n_dup_lines / greatest(n_lines, 1)", lambda x: x < 0.1, lambda x: x > 0.5),
+    "word_length": ("word_chars / greatest(n_words, 1)", lambda x: x.between(3, 9), lambda x: (x < 2.5) | (x > 12)),
+    "capitals": ("n_capitals / greatest(word_chars, 1)", lambda x: x < 0.1, lambda x: x > 0.3),
+    "sentences": ("n_stops / greatest(n_words, 1)", lambda x: x > 0.02, lambda x: x < 0.002),
 }
 
 
@@ -92,8 +91,9 @@ def measured(docs: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def vote(measure: Column, good: Callable[[Column], Column], bad: Callable[[Column], Column]) -> Column:
-    return F.when(good(measure), 1).when(bad(measure), -1).otherwise(0).cast("byte")
+def vote(measure: str, good: Callable[[Column], Column], bad: Callable[[Column], Column]) -> Column:
+    value = F.expr(measure)
+    return F.when(good(value), 1).when(bad(value), -1).otherwise(0).cast("byte")
 
 
 @dataclass(frozen=True)
