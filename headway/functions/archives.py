@@ -33,14 +33,16 @@ _FIELDS = [
 ]
 
 
-def read_members(blob: bytes, wanted: tuple[str, ...]) -> list[tuple[str, int, str]]:
-    """(name, uncompressed size, UTF-8 text) of the wanted members, in archive order."""
+def read_members(blob: bytes, wanted: tuple[str, ...]) -> list[tuple[str, int | None, str | None, str | None]]:
+    """(name, uncompressed size, UTF-8 text, error) of the wanted members, in archive order."""
     found = []
     with zipfile.ZipFile(io.BytesIO(blob)) as archive:
         for info in archive.infolist():
             if info.filename in wanted:
-                text = archive.read(info).decode("utf-8")
-                found.append((info.filename, info.file_size, text))
+                try:
+                    found.append((info.filename, info.file_size, archive.read(info).decode("utf-8"), None))
+                except Exception as err:  # one damaged member leaves the others
+                    found.append((info.filename, None, None, f"{type(err).__name__}: {err}"))
     return found
 
 
@@ -53,8 +55,7 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch], wanted: tuple[str, ...])
             try:
                 if blob is None:
                     raise ValueError("archive has no content")
-                for name, size, text in read_members(blob, wanted):
-                    rows.append((path, name, size, text, None))
+                rows += [(path, *member) for member in read_members(blob, wanted)]
             except Exception as err:  # any unreadable archive is reported, not fatal
                 rows.append((path, None, None, None, f"{type(err).__name__}: {err}"))
         if rows:

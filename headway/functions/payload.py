@@ -4,8 +4,8 @@ Decoding is Spark's ``from_json`` against a fixed schema in permissive mode:
 unknown keys are ignored, a number sent for a text field keeps its text, and a
 value that does not fit its field (a quoted or fractional number for an int,
 an int beyond 32 bits, a non-number for a double) makes only that field NULL.
-Unreadable payloads (truncated, not JSON, not an object, empty or NULL) decode
-to eight NULLs and keep their row.
+Unreadable payloads (truncated, not strict JSON, followed by more text, not an
+object, empty or NULL) decode to eight NULLs and keep their row.
 """
 
 from __future__ import annotations
@@ -18,7 +18,12 @@ from headway.schemas import PAYLOAD, PAYLOAD_FIELDS
 
 FAULT_FIELD = "_fault"
 _PAYLOAD_WITH_FAULT = T.StructType(PAYLOAD.fields + [T.StructField(FAULT_FIELD, T.StringType())])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": FAULT_FIELD}
+_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": FAULT_FIELD,
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -27,14 +32,20 @@ def payload_text(value: Column | str = "value") -> Column:
     return v.cast("string")
 
 
-def parse_payload(value: Column | str = "value", with_fault: bool = False) -> Column:
-    """Struct of the eight payload fields (plus ``_fault`` text when asked).
+def parse_payload(value: Column | str = "value") -> Column:
+    """Struct of the eight payload fields, NULL for an unreadable payload.
 
-    ``_fault`` holds the payload text when some part of it could not be read:
-    invalid JSON, a non-object, or a field value that does not fit its type.
+    The text is parsed as the only element of an array, as the parser would
+    otherwise ignore whatever follows the first object.
     """
-    schema = _PAYLOAD_WITH_FAULT if with_fault else PAYLOAD
-    return F.from_json(payload_text(value), schema, _OPTIONS)
+    elements = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit("]")), T.ArrayType(PAYLOAD), _OPTIONS)
+    only = F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0))))
+    return F.get(only, F.lit(0))
+
+
+def payload_fault(value: Column | str = "value") -> Column:
+    """The payload text if a field value does not fit its type, or the object is broken."""
+    return F.from_json(payload_text(value), _PAYLOAD_WITH_FAULT, _OPTIONS)[FAULT_FIELD]
 
 
 def encode_payload(fields: list[str] | None = None) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from headway.functions import delays, timekeys
 from headway.functions.payload import parse_payload, payload_text
 from headway.operators.telemetry import observations
-from headway.session import shared_dir
 
 
 def late_event_filing(records: DataFrame) -> DataFrame:
@@ -102,47 +101,16 @@ def _digest(value: str = "value") -> F.Column:
     return F.struct(F.unhex(F.sha2(value, 256)).alias("sha"), F.length(value).alias("bytes"))
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a plan, or None where it cannot be asked."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no JVM plan in this session (Spark Connect)
-        return None
-
-
-def duplicate_messages(records: DataFrame, broadcast_rows: int = 2_000_000,
-                       small_input_bytes: int = 1 << 30) -> DataFrame:
+def duplicate_messages(records: DataFrame) -> DataFrame:
     """Payload byte strings received more than once, with copies and arrival range.
 
-    Payloads are compared by their exact bytes.  For a large input (above
-    ``small_input_bytes`` by the optimizer's estimate) a first pass counts
-    records per payload digest (40 bytes per record cross the shuffle,
-    folded map-side) to find the payloads seen at least twice; when those
-    candidates number at most ``broadcast_rows`` (counted), they are
-    broadcast and only the records that repeat cross the shuffle, grouped by
-    their exact bytes.  A small input, or too many candidates, is grouped by
-    its bytes directly.  Each surviving payload is decoded once, after the
-    aggregation.
+    A first pass counts records per payload digest: 40 bytes per record, folded
+    before the shuffle.  Only records whose digest repeats are then grouped by
+    their exact bytes, and each surviving payload is decoded once.
     """
     present = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    size = estimated_bytes(present)
-    if size is not None and size <= small_input_bytes:
-        return _copies(present)
-    candidates = (
-        present.groupBy(_digest().alias("_digest"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_digest")
-    )
-    # Materialise the candidates once in the shared checkpoint folder: the
-    # count and the broadcast then read them instead of rescanning the input.
-    shared_dir(records.sparkSession)
-    candidates = candidates.checkpoint(eager=True)
-    if candidates.count() <= broadcast_rows:
-        present = present.withColumn("_digest", _digest()).join(
-            F.broadcast(candidates), "_digest", "left_semi"
-        )
-    return _copies(present)
+    repeated = present.groupBy(_digest().alias("_digest")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return _copies(present.withColumn("_digest", _digest()).join(repeated.select("_digest"), "_digest", "left_semi"))
 
 
 def _copies(present: DataFrame) -> DataFrame:

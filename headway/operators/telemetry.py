@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import delays, timekeys
-from headway.functions.payload import FAULT_FIELD, parse_payload, payload_text
-from headway.schemas import PAYLOAD_FIELDS, RAW_TELEMETRY_COLUMNS
+from headway.functions.payload import parse_payload, payload_fault, payload_text
+from headway.schemas import RAW_TELEMETRY_COLUMNS
 
 RECORD_ID = ["partition", "offset"]
 
@@ -17,13 +17,11 @@ RECORD_ID = ["partition", "offset"]
 def decode_records(records: DataFrame, keep: list | None = None) -> DataFrame:
     """One row per record: ``keep`` columns (names or expressions), then the payload fields.
 
-    The payload is parsed once per row; a later projection that needs only a
-    few fields lets Catalyst prune the parse schema to those.
+    A generator holds the parsed payload, so that later filters on its fields
+    do not parse it again.
     """
     keep = list(keep if keep is not None else RECORD_ID)
-    parsed = records.select(*keep, parse_payload("value").alias("_p"))
-    kept = [c for c in parsed.columns if c != "_p"]
-    return parsed.select(*kept, *[F.col(f"_p.{f}").alias(f) for f in PAYLOAD_FIELDS])
+    return records.select(*keep, F.inline_outer(F.array(parse_payload("value"))))
 
 
 def observations(records: DataFrame, keep: list | None = None) -> DataFrame:
@@ -70,12 +68,6 @@ def payload_faults(records: DataFrame) -> DataFrame:
         "offset",
         F.col("timestamp").alias("arrival"),
         text.alias("raw_text"),
-        parse_payload("value", with_fault=True)[FAULT_FIELD].alias("_fault"),
+        (parse_payload("value").isNull() | payload_fault("value").isNotNull()).alias("_faulty"),
     )
-    faulty = (
-        F.col("raw_text").isNull()
-        | (F.trim(F.col("raw_text")) == "")
-        | F.col("_fault").isNotNull()
-        | ~F.trim(F.col("raw_text")).startswith("{")
-    )
-    return parsed.where(faulty).select("partition", "offset", "arrival", "raw_text")
+    return parsed.where("_faulty").select("partition", "offset", "arrival", "raw_text")

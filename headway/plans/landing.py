@@ -73,7 +73,7 @@ def curate_feed_snapshot(spark: SparkSession, root: str, snapshot_date=None,
 
 def snapshot_of_path(path: str = "path") -> F.Column:
     """The snapshot date named by the yyyy-MM-dd folder of an archive path."""
-    return F.try_to_date(F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(path, r"(?:^|/)(\d{4}-\d{2}-\d{2})/[^/]*$", 1), "yyyy-MM-dd")
 
 
 def landed_members(archives: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def land_archives(archives: DataFrame, landing: str) -> DataFrame:
     """Land the wanted members of every readable archive under their snapshot date.
 
     Landing replaces the files of the same date and name and keeps every
-    other date.  Unreadable archives are logged and skipped.  Returns the
+    other date.  Of several archives of one date the latest stored one counts.  Unreadable archives are logged and skipped.  Returns the
     landed rows of the dates written, read back.
     """
     members = landed_members(archives).persist()
@@ -97,7 +97,10 @@ def land_archives(archives: DataFrame, landing: str) -> DataFrame:
         for row in bad:
             log.warning("feed archive %s could not be read: %s", row["path"], row["error"])
         good = members.where(F.col("error").isNull() & F.col("ingestion_date").isNotNull())
-        landed = good.select("content", "ingestion_date", "file_name")
+        stored = archives.groupBy("path").agg(F.max("modificationtime").alias("stored"))
+        latest = F.max_by("content", F.struct("stored", "path")).alias("content")
+        landed = good.join(stored, "path").groupBy("ingestion_date", "file_name").agg(latest)
+        landed = landed.select("content", "ingestion_date", "file_name")
         overwrite_partitioned(landed, landing, ["ingestion_date", "file_name"], dynamic=True)
         written = good.select("ingestion_date").distinct()
     finally:

@@ -85,13 +85,6 @@ def performance_for_dates(facts: DataFrame, dates: Iterable[str | None] | None)
     return perf.where(exact)
 
 
-def refresh_performance_dates(facts: DataFrame, path: str, dates: Iterable[str | None]) -> DataFrame:
-    """Recompute the chosen dates and replace just those partitions of the table at ``path``."""
-    perf = performance_for_dates(facts, list(dates))
-    overwrite_partitioned(perf, path, ["service_date"], dynamic=True)
-    return perf
-
-
 def route_day_performance(spark: SparkSession, root: str) -> DataFrame:
     """Daily measures per route and stored service_date, computed from the facts."""
     return performance.route_day_performance(delay_facts(spark, root))

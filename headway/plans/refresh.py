@@ -115,7 +115,7 @@ def refresh_route_performance(spark: SparkSession, root: str, lake: str | None =
         # those of a run that stopped before updating performance).
         touched = [
             None if row["service_date"] is None else row["service_date"].isoformat()
-            for row in facts.where(F.col("ingestion_ts") >= F.lit(since))
+            for row in facts.where(F.col("ingestion_ts") > F.lit(since))
             .select("service_date").distinct().collect()
         ]
         if touched:

@@ -18,26 +18,14 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
     """Subscribe to a Kafka topic as a stream.
 
     ``latest`` (the default) starts at the end of the topic, skipping the
-    backlog; a restarted query resumes from its checkpoint instead.
+    backlog; a restarted query resumes from its checkpoint instead, and fails
+    if the topic no longer holds the records it has yet to read.
     """
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
-        .load()
-    )
-
-
-def read_topic_batch(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Everything the topic retains, as a batch DataFrame."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .option("endingOffsets", "latest")
         .load()
     )
 
@@ -61,17 +49,11 @@ def stream_retained_topic(spark: SparkSession, root: str, max_files_per_trigger:
     """
     path = table_path(root, TELEMETRY)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # Without this option a file older than a week, by its own date, is skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "1000000d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     # A file stream watches a folder: watch the parent, keep only this file.
-    # One file arrives as very few splits; spread its records over the cores
-    # so that decoding runs in parallel.
-    stream = reader.option("pathGlobFilter", f"{TELEMETRY}.parquet").parquet(root)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # no local context (Spark Connect)
-        return stream
-    return stream.repartition(cores, "partition", "offset")
+    return reader.option("pathGlobFilter", f"{TELEMETRY}.parquet").parquet(root)

@@ -91,22 +91,17 @@ def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _close_windows(min_obs: int, threshold: float):
+    def alert(route_id, window_start, window_end, seen: int, severe: int) -> Iterator[pd.DataFrame]:
+        if seen >= min_obs and severe / seen >= threshold:
+            row = (route_id, window_start, window_end, seen, severe, severe / seen)
+            yield pd.DataFrame([row], columns=ALERT_COLUMNS)
+
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         route_id, window_start = key
         if state.hasTimedOut:
             window_end, seen, severe = state.get
             state.remove()
-            if seen >= min_obs and severe / seen >= threshold:
-                yield pd.DataFrame(
-                    {
-                        "route_id": [route_id],
-                        "window_start": [window_start],
-                        "window_end": [window_end],
-                        "observations": [seen],
-                        "severe": [severe],
-                        "severe_share": [severe / seen],
-                    }
-                )
+            yield from alert(route_id, window_start, window_end, seen, severe)
             return
         window_end, seen, severe = state.get if state.exists else (None, 0, 0)
         for batch in batches:
@@ -114,8 +109,12 @@ def _close_windows(min_obs: int, threshold: float):
             severe += int(batch["severe"].sum())
             window_end = batch["window_end"].iloc[0]
         deadline_ms = int((pd.Timestamp(window_end) + pd.Timedelta(hours=1)).timestamp() * 1000)
-        if not state.exists and deadline_ms <= state.getCurrentWatermarkMs():
-            return  # the window has already closed and alerted; late rows cannot reopen it
+        if deadline_ms <= state.getCurrentWatermarkMs():
+            # The window is over.  Without state it has alerted before; late rows cannot reopen it.
+            if state.exists:
+                state.remove()
+                yield from alert(route_id, window_start, window_end, seen, severe)
+            return
         state.update((window_end, seen, severe))
         state.setTimeoutTimestamp(deadline_ms)
 

@@ -90,59 +90,6 @@ def tail_topic(spark: SparkSession, servers: str, topic: str, raw_path: str, che
     return start_raw_ingest(read_topic(spark, servers, topic, "latest"), raw_path, checkpoint)
 
 
-def skip_backlog(records: DataFrame, checkpoint: str) -> None:
-    """Record the current end of a file-backed topic in ``checkpoint`` without writing anything."""
-    query = (
-        records.writeStream.foreachBatch(lambda batch, epoch: None)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def ingest_since(records: DataFrame, raw_path: str, checkpoint: str,
-                 available_now: bool = True, interval: str = MICRO_BATCH) -> StreamingQuery:
-    """Ingest what reached the topic after the position stored in ``checkpoint``.
-
-    Each micro-batch is written into its own ``batch=<id>`` folder and
-    replaced if the batch is ever replayed, so the sink stays exactly-once.
-    """
-
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .partitionBy("ingest_date", "ingest_hour")
-            .parquet(f"{raw_path}/batch={epoch}")
-        )
-
-    raw = raw_telemetry(records, ingest_time=F.current_timestamp())
-    writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
-
-
-def read_tail_lake(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The tail job's raw lake, empty when nothing has arrived yet."""
-    try:
-        return read_raw_lake(spark, raw_path)
-    except AnalysisException:  # nothing has arrived yet
-        return spark.createDataFrame([], RAW_TELEMETRY).select(*RAW_TELEMETRY_COLUMNS)
-
-
-def tail_telemetry_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Tail a retained topic table from its latest position: the backlog is skipped.
-
-    The first pass records the end of the existing files in the checkpoint,
-    writing nothing; the next pass ingests what arrived since.  Over a table
-    that does not grow, the raw lake therefore stays empty.
-    """
-    base = fresh_dir(spark, "raw-tail")
-    checkpoint, raw_path = f"{base}/_checkpoint", f"{base}/raw"
-    skip_backlog(stream_retained_topic(spark, root), checkpoint)
-    ingest_since(stream_retained_topic(spark, root), raw_path, checkpoint).awaitTermination()
-    return read_tail_lake(spark, raw_path)
-
-
 # ------------------------------------------------------------ live aggregates
 
 

@@ -84,24 +84,6 @@ def test_late_record_replaces_position_only_if_newer(spark, scratch):
     assert (row.route_id, row.delay_seconds) == ("r2", 3)
 
 
-def test_tail_skips_backlog_and_ingests_new_records(spark, scratch):
-    from headway.streaming import jobs
-
-    topic = f"{scratch}/telemetry_messages.parquet"
-    t = dt.datetime(2024, 1, 1, 9, 0)
-    _append(spark, topic, [_record(0, BASE, t, vehicle_id="old", route_id="r1", delay_seconds=1)])
-    assert jobs.tail_telemetry_topic(spark, scratch).count() == 0
-
-    checkpoint, raw = f"{scratch}/tail-ck", f"{scratch}/tail-raw"
-    jobs.skip_backlog(stream_retained_topic(spark, scratch), checkpoint)
-    _append(spark, topic, [_record(i, BASE + i, t, vehicle_id="new", route_id="r2", delay_seconds=5)
-                           for i in range(1, 4)])
-    for _ in range(2):  # a rerun adds nothing
-        jobs.ingest_since(stream_retained_topic(spark, scratch), raw, checkpoint).awaitTermination()
-    rows = jobs.read_tail_lake(spark, raw).collect()
-    assert len(rows) == 3 and {r.vehicle_id for r in rows} == {"new"}
-
-
 def test_live_performance_restart_counts_each_record_once(spark, sf001, scratch):
     from headway.plans.refresh import read_performance
     from headway.streaming.jobs import start_live_performance

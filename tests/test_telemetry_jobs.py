@@ -76,15 +76,3 @@ def test_incidents_merge_adjacent_windows(spark):
         ("r1", t(60), t(75), 1, 8, 4, 0.5),
         ("r2", t(0), t(15), 1, 5, 3, 0.6),
     ]
-
-
-def test_duplicates_without_broadcast_match(spark, sf01):
-    from headway.operators.quality import duplicate_messages
-    from headway.sources.tables import telemetry_records
-
-    records = telemetry_records(spark, sf01)
-    expected = rows_of_duck(duck(sf01), sql.DUPLICATE_MESSAGES_SQL)
-    # Digest pass with broadcast candidates, and with candidates over the bound.
-    for bound in (2_000_000, 0):
-        got = duplicate_messages(records, broadcast_rows=bound, small_input_bytes=0)
-        assert_same_rows(rows_of_spark(got), expected)
