@@ -3,9 +3,12 @@
 Items that share a band key form a bucket.  Sorting all buckets by that key and
 the item's further keys puts likely twins side by side, so first only
 neighbours are compared, and verified neighbours are joined to components.
-Where a bucket still holds several components, its remaining members are
-compared across them.  So no two items of a bucket stay apart uncompared, and a
-group of many copies costs about as many comparisons as it has members.
+Where a bucket still holds several components, each of the others' members is
+compared with the bucket's hub, the item that has the least to itself.  What is
+then still apart is compared across components, unless a bound shows that it can't be
+similar: shingles that no other item has are never shared, and of the others two
+items share no more than the smaller count in each part of the hash range.  The
+bound is never below the true overlap, so no similar pair of a bucket stays apart.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 from headway.llm.storage import written
 
+PARTS = 64
+
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows (key, id) sorted by key, each row with the one before it in its bucket.
@@ -78,21 +83,122 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def grouped(items: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``id`` and ``component`` of every item that has a verified link.
+def overlap(a: np.ndarray, b: np.ndarray) -> float:
+    """Shared occurrences over all occurrences of two sorted multisets."""
+    if not len(a) or not len(b):
+        return 0.0
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    new = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
+    values = both[new]
+    in_a = np.searchsorted(a, values, "right") - np.searchsorted(a, values, "left")
+    shared = np.minimum(in_a, np.diff(np.append(new, len(both))) - in_a).sum()
+    return float(shared / (len(both) - shared))
+
+
+def beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (a, b) with that column of ``table`` for both ids."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs.select("a", "b", f"{column}_a", f"{column}_b")
+
+
+def similar(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Those ``pairs`` whose ``shingles``, sorted 32-bit hashes, overlap by ``similarity`` or more."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column(2), batch.column(3))
+            near = [overlap(*(np.frombuffer(v.as_buffer(), np.uint32) for v in pair)) >= similarity for pair in both]
+            yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(near, pa.bool_())) for i in (0, 1)], ["a", "b"])
+
+    return beside(pairs, shingles, "shingles").mapInArrow(compare, "a long, b long")
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 100):
+            part = batch.slice(start, 100)
+            lists = [np.frombuffer(v.as_buffer(), np.int32) for v in part.column(1)]
+            ids = np.repeat(part.column(0).to_numpy(), [len(x) for x in lists])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(lists))], ["id", "element"])
+
+
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [np.frombuffer(v.as_buffer(), np.int32) for v in batch.column(1)]
+        own = [np.array(v.as_py() or [], np.int32) for v in batch.column(2)]
+        shared = [x[~np.isin(x, y)] for x, y in zip(rows, own)]
+        parts = [np.bincount(x & (PARTS - 1), minlength=PARTS) for x in shared]
+        columns = [batch.column(0), pa.array([len(x) for x in rows], pa.int64()), pa.array([len(x) for x in shared], pa.int64()),
+                   pa.array(parts, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "size", "open", "parts"])
+
+
+def shareable(shingles: DataFrame) -> DataFrame:
+    """What each item can have in common with another at most.
 
-    ``items`` has one row per ``id`` with its ``bands``; ``verified`` keeps those of the
-    pairs (a, b) that are similar.
+    ``size`` is the number of its shingles, ``open`` that of those which another item
+    has too, and ``parts`` counts the latter by the last bits of their hashes.
+    """
+    elements = shingles.select("id", "shingles").mapInArrow(_elements, "id long, element int")
+    owners = elements.groupBy("element").agg(F.min("id").alias("id"), F.max("id").alias("other"))
+    own = owners.where("id = other").groupBy("id").agg(F.collect_list("element").alias("own"))
+    rows = shingles.join(own, "id", "left").select("id", "shingles", "own")
+    return rows.mapInArrow(_profiles, "id long, size long, open long, parts array<int>")
+
+
+def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (key, id) of buckets that hold several components, with their own, ``c``, and the largest, ``top``.
+
+    A bucket of two has only one pair, which is compared as neighbours.
+    """
+    members = members.join(labels, "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
+    parts = members.groupBy("key", "c").agg(F.count(F.lit(1)).alias("n"))
+    found = parts.groupBy("key").agg(F.max(F.struct("n", "c")).alias("top"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("parts"))
+    return written(members.join(found.where("parts > 1 and size > 2").select("key", F.col("top.c").alias("top")), "key"), "apart")
+
+
+def grouped(
+    items: DataFrame,
+    shingles_of: Callable[[DataFrame], DataFrame],
+    similarity: float,
+    likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+) -> DataFrame:
+    """``id`` and ``component`` of every item that is similar to another.
+
+    ``items`` has one row per ``id`` with its ``bands``.  ``shingles_of`` gives (id,
+    shingles) for a table of ids, and ``likely`` may drop pairs (a, b) before their
+    shingles are compared.
     """
     rows = written(buckets(items), "buckets")
-    links = written(verified(pairs_of(rows)), "links")
+    neighbours = pairs_of(rows)
+    pairs = written(likely(neighbours), "likely")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    links = written(similar(pairs, written(shingles_of(ids), "shingles"), similarity), "links")
     labels = components(links)
+
     members = rows.select("key", F.col("a").alias("id")).union(rows.select("key", F.col("b").alias("id"))).distinct()
-    members = members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("c"))
-    parts = members.groupBy("key", "c").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("key").agg(F.max(F.struct("n", "c")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    mixed = written(members.join(largest.select("key", "top.c"  ).withColumnRenamed("c", "top"), "key"), "mixed")
-    few = mixed.where("c != top").select("key", F.col("id").alias("a"), F.col("c").alias("ca"))
-    rest = few.join(mixed.select("key", F.col("id").alias("b"), "c"), "key").where("ca != c")
-    more = written(verified(pairs_of(rest).join(pairs_of(rows), ["a", "b"], "left_anti")), "links")
+    apart = _apart(members, labels)
+    shingles = written(shingles_of(apart.select("id").distinct()), "shingles")
+    apart = written(apart.join(shareable(shingles), "id"), "apart")
+    hubs = apart.groupBy("key").agg(F.max(F.struct(F.col("open") / F.col("size"), "id", "c")).alias("hub"))
+    around = pairs_of(apart.join(hubs, "key").where("c != hub.c").select(F.col("id").alias("a"), F.col("hub.id").alias("b")))
+    around = written(around.join(neighbours, ["a", "b"], "left_anti"), "around")
+    more = written(similar(likely(around), shingles, similarity), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        labels = components(links)
+
+    # The small number absorbs rounding.
+    can_share = lambda most, sizes: most * (1 + similarity) + 1e-6 >= sizes * similarity
+    apart = _apart(apart.select("key", "id", "size", "open", "parts"), labels).where(F.col("open") + 1e-6 >= F.col("size") * similarity)
+    side = lambda s: apart.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("id", "size", "open", "parts", "c", "top")])
+    rest = side("a").where("a_c != a_top").join(side("b"), "key").where("a_c != b_c and (b_c = b_top or a_id < b_id)")
+    sizes = F.col("a_size") + F.col("b_size")
+    by_part = F.aggregate(F.zip_with("a_parts", "b_parts", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    rest = rest.where(can_share(F.least("a_open", "b_open"), sizes) & can_share(by_part, sizes))
+    rest = pairs_of(rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+    rest = written(rest.join(neighbours.union(around), ["a", "b"], "left_anti"), "rest")
+    more = written(similar(likely(rest), shingles, similarity), "links")
     return labels if more.isEmpty() else components(links.union(more))

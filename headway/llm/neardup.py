@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.bagminhash import band_keys, signatures
-from headway.llm.groups import grouped
+from headway.llm.groups import beside, grouped
 from headway.llm.storage import documents_table, written
 from headway.llm.textarrays import Words, slices
 
@@ -49,46 +49,12 @@ def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(lists, pa.binary())], ["id", "shingles"])
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared occurrences over all occurrences of two sorted multisets."""
-    if not len(a) or not len(b):
-        return 0.0
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    new = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
-    values = both[new]
-    in_a = np.searchsorted(a, values, "right") - np.searchsorted(a, values, "left")
-    shared = np.minimum(in_a, np.diff(np.append(new, len(both))) - in_a).sum()
-    return float(shared / (len(both) - shared))
-
-
-def near_pairs(pairs: DataFrame, items: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those ``pairs`` (a, b) whose texts overlap by ``similarity`` or more."""
-
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SLOTS) for i in (2, 3))
-                close = (x == y).mean(axis=1) >= LEAST_AGREEMENT
-                yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(close)) for i in (0, 1)], ["a", "b"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(batch.column(2), batch.column(3))
-            near = [overlap(*(np.frombuffer(v.as_buffer(), np.uint32) for v in pair)) >= similarity for pair in both]
-            yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(near, pa.bool_())) for i in (0, 1)], ["a", "b"])
-
-    def beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(table.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return pairs.select("a", "b", f"{column}_a", f"{column}_b")
-
-    close = written(beside(pairs, items, "slots").mapInArrow(agree, "a long, b long"), "close")
-    ids = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-    # The same join at every size: how many ids there are grows with the corpus.
-    wanted = texts.join(ids.hint("merge"), "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
-    shingles = written(wanted.mapInArrow(_multisets, "id long, shingles binary"), "shingles")
-    return beside(close, shingles, "shingles").mapInArrow(compare, "a long, b long")
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SLOTS) for i in (2, 3))
+            close = (x == y).mean(axis=1) >= LEAST_AGREEMENT
+            yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(close)) for i in (0, 1)], ["a", "b"])
 
 
 def text_groups(docs: DataFrame, text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -96,7 +62,13 @@ def text_groups(docs: DataFrame, text: str = "text", similarity: float = 0.8) ->
     texts = docs.where(F.col(f"`{text}`").rlike(r"[^\x20\x09-\x0D]")).select(F.xxhash64(F.col(f"`{text}`")).alias("id"), F.col(f"`{text}`").alias("text"))
     signed = texts.mapInArrow(_signed, "id long, bands array<long>, slots binary")
     items = written(signed.groupBy("id").agg(F.first("bands").alias("bands"), F.first("slots").alias("slots")), "signatures")
-    return grouped(items, lambda pairs: near_pairs(pairs, items, texts, similarity))
+
+    def shingles_of(ids: DataFrame) -> DataFrame:
+        # The same join at every size: how many ids there are grows with the corpus.
+        wanted = texts.join(ids.hint("merge"), "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
+        return wanted.mapInArrow(_multisets, "id long, shingles binary")
+
+    return grouped(items, shingles_of, similarity, lambda pairs: beside(pairs, items, "slots").mapInArrow(_agreeing, "a long, b long"))
 
 
 def with_groups(docs: DataFrame, text: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.groups import grouped
-from headway.llm.neardup import overlap
 from headway.llm.storage import documents_table, written
 from headway.llm.textarrays import SHINGLE_WORDS, Words, mix, slices
 
@@ -121,27 +120,15 @@ def repeated_paragraphs(docs: DataFrame, text: str = "text", similarity: float =
     keyed = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     shared = written(keyed.mapInArrow(_meeting, keyed.schema), "shared")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "pairs")
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    def shingles_of(ids: DataFrame) -> DataFrame:
         place = F.min(F.struct("text_id", "start", "end")).alias("p")
         wanted = shared.join(ids, "id", "left_semi").groupBy("id").agg(place).select("id", "p.*")
         wanted = wanted.groupBy("text_id").agg(F.collect_list(F.struct("id", "start", "end")).alias("places"))
         found = texts.join(wanted, "text_id").select("text", "places").mapInArrow(_shingled, "id long, shingles binary")
-        found = written(found.dropDuplicates(["id"]), "shingles")
-        for side in ("a", "b"):
-            pairs = pairs.join(found.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                both = zip(batch.column(2), batch.column(3))
-                near = [overlap(*(np.frombuffer(v.as_buffer(), np.uint32) for v in pair)) >= similarity for pair in both]
-                yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(near, pa.bool_())) for i in (0, 1)], ["a", "b"])
-
-        return pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+        return found.dropDuplicates(["id"])
 
     items = shared.groupBy("id").agg(F.collect_set("key").alias("bands"))
-    labels = grouped(items, verified)
+    labels = grouped(items, shingles_of, similarity)
     rows = shared.select("text_id", "id", "start", "end").distinct().join(labels, "id", "left")
     rows = written(rows.select("text_id", "start", "end", F.coalesce("component", "id").alias("group")), "repeats")
     often = rows.groupBy("group").agg(F.max("text_id").alias("last"), F.min(F.struct("text_id", "start")).alias("first"))

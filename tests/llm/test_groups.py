@@ -6,10 +6,11 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from headway.llm import neardup, passages, warc
-from headway.llm.groups import components
+from headway.llm.groups import components, overlap, shareable
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("ra", "ven", "dol", "shi", "pu", "gan", "t", "wex")]
 DOCS = "doc_id long, text string, `group` string, place int"
@@ -93,3 +94,16 @@ def test_archives_give_back_every_payload(spark, archived):
     kinds = Counter((r.metadata["page-id"], r.response.kind) for r in found)
     assert kinds == Counter({("3", "response"): 1, ("7", "revisit"): 1, ("9", "revisit"): 1, ("1", "response"): 1, ("2", "response"): 1,
                              ("4", "response"): 1, ("5", "response"): 1, ("6", "response"): 1, ("6", "revisit"): 1, ("", "revisit"): 1})
+
+
+def test_the_bound_on_common_shingles_is_never_too_low(spark):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 32, 200, np.uint32)
+    rows = [np.sort(np.append(rng.choice(base, 150), rng.integers(0, 1 << 32, 20 * (i % 4), np.uint32))) for i in range(12)]
+    table = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(rows)], "id long, shingles binary")
+    found = {r.id: r for r in shareable(table).collect()}
+    for i, x in enumerate(rows):
+        assert found[i].size == len(x) and found[i].open == sum(found[i].parts)
+        for j in range(i):
+            most = sum(map(min, found[i].parts, found[j].parts))
+            assert overlap(x, rows[j]) <= most / (len(x) + len(rows[j]) - most)
