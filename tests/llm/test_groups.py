@@ -75,6 +75,18 @@ def test_a_shared_passage_is_found_in_both_texts(spark):
     assert set(stays.values()) == {1}
 
 
+def test_passages_of_little_over_fifty_words_are_found_and_short_phrases_are_not(spark):
+    rng = random.Random(5)
+    shared = [prose(rng, 51) for _ in range(600)]
+    phrase = prose(rng, 14)
+    texts = [prose(rng, 60) + shared[i % 600] + prose(rng, 60) for i in range(1200)]
+    texts += [prose(rng, 80) + phrase + prose(rng, 80) for _ in range(20)]
+    docs = spark.createDataFrame([(i, " ".join(t), None, None) for i, t in enumerate(texts)], DOCS)
+    found = {r["row"]["doc_id"]: r for r in passages.with_repeats(docs).collect()}
+    assert [i for i, r in found.items() if bool(r.repeats) != (i < 1200)] == []
+    assert all(len(found[i].passages) == 1 for i in range(1200))
+
+
 @pytest.fixture()
 def archived(spark, scratch):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n" * 20, "short", "", None, "x" * 100]
