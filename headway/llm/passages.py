@@ -6,8 +6,8 @@ both sides.  A passage is then cut the same way in whichever text it stands, and
 one of fifty words practically always holds a whole paragraph.  Matching paragraphs
 close to each other count as one passage, and a passage that can't reach fifty words
 is a common phrase and left out.  Paragraphs that share
-the lowest of their five-word shingles under one of two orders are compared; at a
-similarity of 0.8 that finds 96 in a hundred pairs, and every exact copy.
+the lowest of their five-word shingles under one of four orders are compared; at a
+similarity of 0.8 that finds 998 in a thousand pairs, and every exact copy.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from headway.llm.textarrays import SHINGLE_WORDS, Words, mix, slices
 
 REACH = 4
 PASSAGE_WORDS = 50
-_ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 KEYS = [f"k{i}" for i in range(len(_ORDERS))]
 
 
@@ -42,14 +42,17 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], n)[: len(starts)]
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """A row for each paragraph: its hash, its place in characters, its widest passage in words and its keys.
 
     If a paragraph matches and the one beside it doesn't, the common passage ends
     before the words that decide on the latter's far edge.  So ``low`` and ``high``
     enclose every passage that holds this paragraph and none of its neighbours.
     Only the first and last paragraph of a text can be too short for a shingle.
+    Where one shingle more or less is too great a difference for ``similarity``, only
+    equal paragraphs match, and the first key finds those.
     """
+    least = similarity / max(1 - similarity, 1e-9) - 1e-6
     for batch in batches:
         for part in slices(batch, "text"):
             words = Words(part.column("text"))
@@ -71,7 +74,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array((character[words.starts[start]] - before).astype(np.int32)),
                 pa.array((character[words.byte_ends()[end - 1]] - before).astype(np.int32)),
                 pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
-                *[pa.array(k.view(np.int64)) for k in keys],
+                *[pa.array(k.view(np.int64), mask=(end - start - SHINGLE_WORDS + 1 < least) & (i > 0)) for i, k in enumerate(keys)],
             ]
             yield pa.RecordBatch.from_arrays(columns, ["text_id", "id", "start", "end", "low", "high", *KEYS])
 
@@ -81,7 +84,7 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The first and last row of a task stay too, as theirs may be in the next one.
     """
-    names, last, new = None, None, True
+    last, new = None, True
 
     def shown(table: pa.RecordBatch, keep: np.ndarray) -> pa.RecordBatch:
         return table.filter(pa.array(keep))
@@ -90,8 +93,8 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         first = last is None
-        names = batch.schema.names
-        table = batch if first else pa.RecordBatch.from_arrays([pa.concat_arrays([a, b]) for a, b in zip(last.columns, batch.columns)], names)
+        both = [] if first else [pa.concat_arrays([a, b]) for a, b in zip(last.columns, batch.columns)]
+        table = batch if first else pa.RecordBatch.from_arrays(both, schema=batch.schema)
         columns = [c.to_numpy() for c in table.columns]
         same = columns[0][1:] == columns[0][:-1]
         other = np.zeros(len(same), bool)
@@ -149,8 +152,8 @@ def repeated_paragraphs(docs: DataFrame, text: str = "text", similarity: float =
     column = F.col(f"`{text}`")
     texts = docs.where(column.isNotNull()).select(F.xxhash64(column).alias("text_id"), column.alias("text"))
     places = ", ".join(["text_id long, id long, start int, end int, low int, high int", *[f"{k} long" for k in KEYS]])
-    cut = written(texts.mapInArrow(_cut, places), "paragraphs")
-    keyed = cut.select(F.explode(F.array(*KEYS)).alias("key"), "id", "text_id", "start", "end", "low", "high")
+    cut = written(texts.mapInArrow(lambda batches: _cut(batches, similarity), places), "paragraphs")
+    keyed = cut.select(F.explode(F.array_compact(F.array(*KEYS))).alias("key"), "id", "text_id", "start", "end", "low", "high")
     order = ["key", "id", "text_id", "start"]
     keyed = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     shared = written(keyed.mapInArrow(_meeting, keyed.schema), "shared")

@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from headway.llm import neardup, passages, warc
 from headway.llm.groups import components, overlap, shareable
+from headway.llm.textarrays import Words, mix
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("ra", "ven", "dol", "shi", "pu", "gan", "t", "wex")]
 DOCS = "doc_id long, text string, `group` string, place int"
@@ -87,6 +89,18 @@ def test_passages_of_little_over_fifty_words_are_found_and_short_phrases_are_not
     assert all(len(found[i].passages) == 1 for i in range(1200))
 
 
+def test_similar_paragraphs_share_a_key():
+    rng, met = random.Random(9), 0
+    for _ in range(1000):
+        # Eight of ten shingles are common to both.
+        text = prose(rng, 13)
+        pair = pa.array([" ".join(text), " ".join([*text[:-1], "edited"])])
+        words = Words(pair)
+        keys = [mix(words.windows() ^ order) for order in passages._ORDERS]
+        met += any(k[:9].min() == k[13:22].min() for k in keys)
+    assert met >= 990
+
+
 @pytest.fixture()
 def archived(spark, scratch):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n" * 20, "short", "", None, "x" * 100]
