@@ -59,6 +59,15 @@ def buckets(items: DataFrame) -> DataFrame:
     return rows.mapInArrow(_neighbours, "key long, a long, b long")
 
 
+def across_tasks(rows: DataFrame) -> DataFrame:
+    """From rows (key, a, b) of ``buckets``, the pair of each bucket of two that two tasks share.
+
+    Both its rows are at the edge of a task and come alone.  Of a larger bucket
+    this takes one pair, and later steps compare the others.
+    """
+    return rows.where("a = b").groupBy("key").agg(F.min("a").alias("a"), F.max("a").alias("b")).select("a", "b")
+
+
 def pairs_of(rows: DataFrame) -> DataFrame:
     """Distinct pairs with the smaller id first."""
     return rows.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -172,7 +181,7 @@ def grouped(
     shingles are compared.
     """
     rows = written(buckets(items), "buckets")
-    neighbours = pairs_of(rows)
+    neighbours = pairs_of(rows.select("a", "b").union(across_tasks(rows)))
     pairs = written(likely(neighbours), "likely")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     links = written(similar(pairs, written(shingles_of(ids), "shingles"), similarity), "links")

@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from headway.llm import neardup, passages, warc
-from headway.llm.groups import components, overlap, shareable
+from headway.llm.groups import buckets, components, grouped, overlap, shareable
 from headway.llm.textarrays import Words, mix
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("ra", "ven", "dol", "shi", "pu", "gan", "t", "wex")]
@@ -101,6 +102,18 @@ def test_similar_paragraphs_share_a_key():
     assert met >= 990
 
 
+def test_a_bucket_of_two_is_compared_when_two_tasks_share_it(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        items = spark.createDataFrame([(i, [i // 2]) for i in range(8)], "id long, bands array<long>")
+        shingles = lambda ids: ids.select("id", F.expr("cast(concat('abc', cast(id div 2 as string)) as binary)").alias("shingles"))
+        assert buckets(items).where("a != b").count() < 4
+        assert {r.id: r.component for r in grouped(items, shingles, 0.8).collect()} == {i: i // 2 * 2 for i in range(8)}
+    finally:
+        spark.conf.unset(setting)
+
+
 @pytest.fixture()
 def archived(spark, scratch):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n" * 20, "short", "", None, "x" * 100]
