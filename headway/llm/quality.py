@@ -30,7 +30,8 @@ RULES: dict[str, tuple[str, Callable[[Column], Column], Callable[[Column], Colum
     "length": ("n_words", lambda x: x >= 50, lambda x: x < 10),
     "symbols": ("n_symbols / greatest(n_words, 1)", lambda x: x < 0.05, lambda x: x > 0.2),
     "repeats": ("n_repeat_words / greatest(n_words, 1)", lambda x: x < 0.05, lambda x: x > 0.2),
-    "letters": ("n_letters / greatest(word_chars, 1)", lambda x: x > 0.93, lambda x: x < 0.85),
+    # Digits never speak for a text, but a phone number or a key doesn't speak against it.
+    "letters": ("greatest(n_letters, least(n_letters + n_digits, 0.9 * word_chars)) / greatest(word_chars, 1)", lambda x: x > 0.93, lambda x: x < 0.85),
     "lines": ("n_dup_lines / greatest(n_lines, 1)", lambda x: x < 0.1, lambda x: x > 0.5),
     "word_length": ("word_chars / greatest(n_words, 1)", lambda x: x.between(3, 9), lambda x: (x < 2.5) | (x > 12)),
     "capitals": ("n_capitals / greatest(word_chars, 1)", lambda x: x < 0.1, lambda x: x > 0.3),
@@ -78,13 +79,14 @@ def measured(docs: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         only(r"#*$%&|<>").alias("n_symbols"),
         only(r"\p{Lu}").alias("n_capitals"),
         only(r"\p{L}").alias("n_letters"),
+        only(r"\p{Nd}").alias("n_digits"),
         only(r".!?。").alias("n_stops"),
         lines.alias("lines"),
         F.transform(F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))), window).alias("windows"),
     )
     all_new = F.size(F.array_distinct("windows")) == F.size("windows")
     return df.select(
-        "row", "n_words", "word_chars", "n_symbols", "n_capitals", "n_letters", "n_stops",
+        "row", "n_words", "word_chars", "n_symbols", "n_capitals", "n_letters", "n_digits", "n_stops",
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(all_new, 0).otherwise(_covered(F.col("windows"))).cast("long").alias("n_repeat_words"),

@@ -53,6 +53,16 @@ def test_quality_keeps_columns_and_takes_an_empty_table(spark, docs):
     assert quality.good_documents(spark, docs.limit(0)).count() == 0
 
 
+def test_numbers_in_a_clean_short_text_do_not_count_against_it(spark):
+    # The phone and card numbers are made up.
+    texts = ["Please call the harbour office on 5550100123 or pay by card 4111111111111111 today.",
+             "Please call the harbour office on #=/~^_#=/~^_ or pay by card ~~^^__==//~~^^__ today."]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], DOCS)
+    rule = list(quality.RULES).index("letters")
+    found = {r["row"]["doc_id"]: r for r in quality.judged(docs).collect()}
+    assert [found[i].votes[rule] for i in range(2)] == [0, -1] and found[0].kept
+
+
 def test_votes_separate_labelled_documents(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     rows = quality.document_quality(spark, sf01).join(labels, "doc_id").where("not base_failed").collect()
