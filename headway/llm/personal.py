@@ -112,40 +112,28 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["context", "value", "kind"])
 
 
-def learned_contexts(docs: DataFrame, text: str = "text", rounds: int = 3, precision: float = 0.9, support: float = 0.002,
-                     least: int = 10) -> dict[str, str]:
-    """Words that announce an identifier, with its kind.
-
-    A context must hold at least ``least`` different trusted values and the
-    share ``support`` of all trusted values of its kind.  As each value counts
-    for two contexts per sighting, there are never more than a few thousand
-    such contexts, however large the corpus.
+def learned_contexts(docs: DataFrame, text: str = "text", rounds: int = 3, precision: float = 0.9, least: int = 10) -> DataFrame:
+    """Rows (context, kind, trust): words that announce an identifier, and its kind.
+
+    A context must hold at least ``least`` different trusted values, and they must
+    be the share ``precision`` of all its values.  What else the corpus holds doesn't matter.
     """
     texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     seen = texts.mapInArrow(_sightings, "context string, value string, kind string")
     seen = written(seen.distinct(), "sightings")
     trusted = seen.select("context", "value", "kind", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0).alias("trust"))
-    found: dict[str, str] = {}
-    for _ in range(rounds):
+    for i in range(rounds):
         mass = [F.sum(F.when(F.col("kind") == k, F.col("trust")).otherwise(0.0)).alias(k) for k in KINDS]
-        totals = trusted.agg(*mass).first().asDict()
         scores = trusted.groupBy("context").agg(F.count(F.lit(1)).alias("values"), *mass)
-        kinds = F.explode(F.array(*[
-            F.struct(F.lit(k).alias("kind"), F.col(k).alias("mass"), F.lit(max(least, support * (totals[k] or 0.0))).alias("needed"))
-            for k in KINDS
-        ]))
-        scores = scores.select("context", "values", kinds.alias("s")).where(F.col("s.mass") >= F.col("s.needed"))
+        kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("mass")) for k in KINDS]))
+        scores = scores.select("context", "values", kinds.alias("s")).where(F.col("s.mass") >= least)
         scores = scores.where(F.col("s.mass") >= precision * F.col("values"))
-        rows = scores.select("context", "s.kind", (F.col("s.mass") / F.col("values")).alias("trust")).collect()
-        new = {r.context: r.kind for r in rows}
-        if new == found:
+        found = written(scores.select("context", "s.kind", (F.col("s.mass") / F.col("values")).alias("trust")), "contexts")
+        if i == rounds - 1:
             break
-        found = new
         # Values after a trusted context take its kind and its trust.
-        named = F.create_map(*[x for r in rows for x in (F.lit(r.context), F.struct(F.lit(r.kind).alias("k"), F.lit(r.trust).alias("t")))])
-        by_context = F.try_element_at(named, F.col("context"))
-        unknown = seen.where("kind is null").select("value", by_context.alias("c")).where("c is not null")
-        best = unknown.groupBy("value").agg(F.max(F.struct("c.t", "c.k")).alias("c"))
+        named = found.select("context", F.struct(F.col("trust").alias("t"), F.col("kind").alias("k")).alias("c"))
+        best = seen.where("kind is null").join(named, "context").groupBy("value").agg(F.max("c").alias("c"))
         trusted = seen.join(best, "value", "left").select(
             "context", "value", F.coalesce("kind", "c.k").alias("kind"),
             F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("c.t", F.lit(0.0))).alias("trust"),
@@ -153,6 +141,18 @@ def learned_contexts(docs: DataFrame, text: str = "text", rounds: int = 3, preci
     return found
 
 
+def _announced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row (text_id, context) for each context of a text's words that have no known format."""
+    for batch in batches:
+        rows = set()
+        for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            spans = formatted(text)
+            spans += _keys(text, spans)
+            rows.update((text_id, context) for a, _ in _free(text, spans) for context in _contexts(text, a))
+        ids, contexts = zip(*rows) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(contexts, pa.string())], ["text_id", "context"])
+
+
 def spans_of(text: str, contexts: Mapping[str, str]) -> tuple[list[Span], list[Span]]:
     """Spans with a fixed format, and those found as keys or by context."""
     base = formatted(text)
@@ -178,10 +178,14 @@ def redacted(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _with_spans(docs: DataFrame, text: str, contexts: Mapping[str, str], schema: str,
+def _with_spans(docs: DataFrame, text: str, contexts: DataFrame, schema: str,
                 result: Callable[[str, list[Span], list[Span]], tuple]) -> DataFrame:
     """A struct ``row`` with the columns of ``docs``, and columns computed from the text and its spans."""
-    df = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    announced = docs.select(F.xxhash64(whole).alias("text_id"), whole.alias("text")).mapInArrow(_announced, "text_id long, context string")
+    announced = announced.join(contexts, "context").groupBy("text_id").agg(F.collect_set(F.struct("context", "kind")).alias("contexts"))
+    df = docs.select(F.struct("*").alias("row"), whole.alias("text"), F.xxhash64(whole).alias("text_id"))
+    df = df.join(written(announced, "announced"), "text_id", "left").select("row", "text", "contexts")
     names = [part.split()[0] for part in schema.split(", ")]
     full = df.select("row").schema
     for part in schema.split(", "):
@@ -189,7 +193,8 @@ def _with_spans(docs: DataFrame, text: str, contexts: Mapping[str, str], schema:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [result(t, *spans_of(t, contexts)) for t in batch.column(1).to_pylist()]
+            known = [{c["context"]: c["kind"] for c in found or ()} for found in batch.column(2).to_pylist()]
+            rows = [result(t, *spans_of(t, c)) for t, c in zip(batch.column(1).to_pylist(), known)]
             columns = [pa.array(c) for c in zip(*rows)]
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", *names])

@@ -85,12 +85,21 @@ def test_contexts_find_identifiers_of_no_known_format(spark):
     unseen = (999, "member card ZX-99-1234 thanks", None, None, None, None)
     docs = spark.createDataFrame([*known, unseen], DOCS)
     assert len(known) == 10
-    contexts = personal.learned_contexts(docs, least=5)
+    contexts = {r.context: r.kind for r in personal.learned_contexts(docs, least=5).collect()}
     assert contexts["member card"] == "card"
     base, more = personal.spans_of(unseen[1], contexts)
     assert personal.redacted(unseen[1], base + more) == "member card <CARD> thanks"
 
 
+def test_an_unrelated_source_does_not_remove_a_context(spark):
+    # Addresses and the account name are made up.
+    mails = [f"write to: user{i}@example.org" for i in range(12)] + ["write to: agent-0077"]
+    others = [" ".join(f"w{i}x{k} p{i}q{k}@example.com" for k in range(100)) for i in range(80)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(mails + others)], DOCS)
+    clean = {r.doc_id: r.text for r in personal.without_personal_data(docs).collect()}
+    assert clean[12] == "write to: <EMAIL>"
+
+
 def test_masking_keeps_other_columns(spark, docs):
     clean = personal.without_personal_data(docs)
     assert clean.columns == docs.columns
