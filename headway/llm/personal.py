@@ -31,6 +31,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _KEY = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_-]{32,}")
 _DIGIT = re.compile(r"[0-9]\S*")
+_GROUPS = re.compile(r"[0-9]++(?:(?:\)?[ ./-]|\))\(?[0-9]++)+(?![^\s\"'`()\[\]{}<>.,;:!?#*$%&|=])")
 _EDGE = "\"'`()[]{}<>.,;:!?#*$%&|="
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -77,10 +78,12 @@ def _contexts(text: str, start: int) -> list[str]:
 
 
 def _free(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """Words of six or more characters that have a digit and touch none of ``spans``."""
-    taken, i = sorted((a, b) for _, a, b in spans), 0
+    """Words with a digit and runs of digit groups, of six or more characters, that touch none of ``spans``."""
+    taken, i, done = sorted((a, b) for _, a, b in spans), 0, 0
     for m in _DIGIT.finditer(text):
         start, end = m.span()
+        if start < done:
+            continue
         while start and not text[start - 1].isspace():
             start -= 1
         while start < end and text[start] in _EDGE:
@@ -89,6 +92,9 @@ def _free(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
             end -= 1
         while i < len(taken) and taken[i][1] <= start:
             i += 1
+        groups = _GROUPS.match(text, start)
+        if groups and groups.end() > end and not any(a < groups.end() for a, _ in taken[i : i + 1]):
+            end = done = groups.end()
         if end - start >= 6 and not any(a < end for a, _ in taken[i : i + 1]):
             yield start, end
 

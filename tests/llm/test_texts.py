@@ -91,6 +91,14 @@ def test_contexts_find_identifiers_of_no_known_format(spark):
     assert personal.redacted(unseen[1], base + more) == "member card <CARD> thanks"
 
 
+def test_a_context_finds_whole_runs_of_digit_groups():
+    # All numbers are made up.
+    for number, masked in [("555 123 4567", "<PHONE>"), ("123 45 6789", "<PHONE>"), ("(555) 123-4567", "(<PHONE>"), ("AB-99-1234", "<PHONE>")]:
+        text = f"my phone: {number}, thanks"
+        base, more = personal.spans_of(text, {"phone:": "phone"})
+        assert personal.redacted(text, base + more) == f"my phone: {masked}, thanks"
+
+
 def test_an_unrelated_source_does_not_remove_a_context(spark):
     # Addresses and the account name are made up.
     mails = [f"write to: user{i}@example.org" for i in range(12)] + ["write to: agent-0077"]
