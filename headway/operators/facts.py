@@ -22,12 +22,13 @@ def run_start() -> datetime:
 
 
 def facts_from_observations(obs: DataFrame, tz: str = "UTC",
-                            now: datetime | Column | None = None) -> DataFrame:
+                            now: datetime | Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One fact per observation row (decoded payload plus ``event_time``).
 
     service_date and service_hour are the date and hour of event_time in
     ``tz``; delay_status and is_delayed follow the fact rule; ingestion_ts is
-    ``now`` on every row.  The plan is a single projection: no shuffle.
+    ``now`` on every row, and the columns ``keep`` follow unchanged.  The plan
+    is a single projection: no shuffle.
     """
     if now is None:
         now = run_start()
@@ -44,6 +45,7 @@ def facts_from_observations(obs: DataFrame, tz: str = "UTC",
         "speed_kmh",
         "occupancy",
         stamp.alias("ingestion_ts"),
+        *keep,
     )
 
 

@@ -31,3 +31,19 @@ def read_landed_folder(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract("_path", _NAME, 1).alias("file_name"),
         "content",
     ).where(F.col("file_name").isin(list(FEED_MEMBERS)) & F.col("ingestion_date").isNotNull())
+
+
+def read_landed_lines(spark: SparkSession, root: str, file_name: str = "stop_times.txt") -> DataFrame:
+    """Every line of one member as (ingestion_date, line_no, line), for files too large to read whole.
+
+    A large file is split over many tasks.  ``line_no`` rises from split to split, so
+    the header has the least, but it leaves gaps.  Quoted line breaks are not supported.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"*{file_name}*").text(root)
+    in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    # A split starts at its byte position, and it has fewer lines than bytes.
+    return lines.select(
+        F.try_to_date(F.regexp_extract("_metadata.file_path", _DATE, 1), "yyyy-MM-dd").alias("ingestion_date"),
+        (F.col("_metadata.file_block_start") + in_task).alias("line_no"),
+        F.col("value").alias("line"),
+    ).where(F.col("ingestion_date").isNotNull())

@@ -15,6 +15,8 @@ TELEMETRY = "telemetry_messages"
 DELAY_FACTS = "delay_facts"
 FEED_ARCHIVES = "feed_archives"
 LANDED_FEED_FILES = "landed_feed_files"
+RAW_LAKE = "raw_telemetry"
+LANDED_STOP_TIMES = "landed_stop_time_lines"
 
 
 def table_path(root: str, name: str) -> str:
@@ -54,3 +56,13 @@ def landed_feed_files(spark: SparkSession, root: str) -> DataFrame:
 def feed_archives(spark: SparkSession, root: str) -> DataFrame:
     """Delivered feed archives as a binary-file listing: path, modificationtime, length, content."""
     return read_table(spark, root, FEED_ARCHIVES)
+
+
+def raw_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The stored raw telemetry lake, one row per record ingested."""
+    return read_table(spark, root, RAW_LAKE)
+
+
+def landed_stop_times(spark: SparkSession, root: str) -> DataFrame:
+    """Landed stop times files by line: ingestion_date, line_no, line."""
+    return read_table(spark, root, LANDED_STOP_TIMES)

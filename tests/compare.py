@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("telemetry_messages", "delay_facts", "feed_archives", "landed_feed_files")
+TABLES = ("telemetry_messages", "delay_facts", "feed_archives", "landed_feed_files", "raw_telemetry", "landed_stop_time_lines")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
