@@ -76,20 +76,37 @@ def pairs_of(rows: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, its smallest member, for every id in the ``links`` (a, b).
 
-    Every round takes the smallest label among neighbours and then that label's
-    own label, so the number of rounds grows with the logarithm of the longest
-    chain.  Each round is written, and a lost executor costs one round at most.
+    Every round moves each component to the smallest beside it and that one's own
+    target, then keeps only links between different components.  So links within a group, of
+    which a large group has many, are gone after the first rounds.  Each round is
+    written, and a lost executor costs one round at most.
     """
-    edges = written(links.select("a", "b").union(links.select("b", "a")), "edges")
-    labels = written(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
-    while True:
-        near = edges.join(labels, edges.b == labels.id).groupBy("a").agg(F.min("component").alias("near"))
-        new = labels.join(near, labels.id == near.a).select("id", F.least("component", "near").alias("to"), F.col("component").alias("was"))
-        to = labels.select(F.col("id").alias("to"), F.col("component").alias("next"))
-        new = written(new.join(to, "to").select("id", F.least("to", "next").alias("component"), "was"), "labels")
-        labels = new.select("id", "component")
-        if new.where("component != was").isEmpty():
-            return labels
+    both = lambda rows: rows.select("a", "b").union(rows.select("b", "a")).where("a != b").distinct()
+    ids = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
+    labels, edges = ids.select("id", F.col("id").alias("component")), written(both(links), "edges")
+    while not edges.isEmpty():
+        near = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("b"))
+        target = near.select(F.col("a").alias("b"), F.col("b").alias("to"))
+        moved = written(near.join(target, "b").select(F.col("a").alias("id"), "to"), "moved")
+        place = lambda rows, c: rows.join(moved.select(F.col("id").alias(c), F.col("to").alias(f"to_{c}")), c)
+        # A target may have moved on itself; that link must stay.
+        further = place(moved.select(F.col("to").alias("a")).distinct(), "a").select("a", F.col("to_a").alias("b"))
+        across = place(place(edges.where("a < b"), "a"), "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+        edges = written(both(across.where("a != b").union(further)), "edges")
+        labels = labels.join(moved.withColumnRenamed("id", "component"), "component", "left")
+        labels = written(labels.select("id", F.coalesce("to", "component").alias("component")), "labels")
+    return labels
+
+
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels``, the result of ``components``, after more ``links``; only components that these touch are moved."""
+    ids = links.select(F.col("a").alias("id")).union(links.select("b")).distinct().join(labels, "id", "left_anti")
+    labels = labels.union(ids.select("id", "id"))
+    for side in ("a", "b"):
+        links = links.join(labels.select(F.col("id").alias(side), F.col("component").alias(f"to_{side}")), side)
+    moved = components(links.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+    labels = labels.join(moved.select(F.col("id").alias("component"), F.col("component").alias("to")), "component", "left")
+    return written(labels.select("id", F.coalesce("to", "component").alias("component")), "labels")
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
@@ -196,8 +213,7 @@ def grouped(
     around = written(around.join(neighbours, ["a", "b"], "left_anti"), "around")
     more = written(similar(likely(around), shingles, similarity), "links")
     if not more.isEmpty():
-        links = links.union(more)
-        labels = components(links)
+        labels = joined(labels, more)
 
     # The small number absorbs rounding.
     can_share = lambda most, sizes: most * (1 + similarity) + 1e-6 >= sizes * similarity
@@ -210,4 +226,4 @@ def grouped(
     rest = pairs_of(rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
     rest = written(rest.join(neighbours.union(around), ["a", "b"], "left_anti"), "rest")
     more = written(similar(likely(rest), shingles, similarity), "links")
-    return labels if more.isEmpty() else components(links.union(more))
+    return labels if more.isEmpty() else joined(labels, more)

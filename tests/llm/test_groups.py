@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from headway.llm import neardup, passages, warc
+from headway.llm import groups, neardup, passages, warc
 from headway.llm.groups import buckets, components, grouped, overlap, shareable
 from headway.llm.textarrays import Words, mix
 
@@ -146,3 +146,25 @@ def test_the_bound_on_common_shingles_is_never_too_low(spark):
         for j in range(i):
             most = sum(map(min, found[i].parts, found[j].parts))
             assert overlap(x, rows[j]) <= most / (len(x) + len(rows[j]) - most)
+
+
+def test_components_of_chains_stars_and_late_links(spark):
+    rng = random.Random(9)
+    ids = rng.sample(range(-(10**9), 10**9), 3000)
+    chain = list(zip(ids[:1000], ids[1:1000]))
+    star = [(ids[1000], x) for x in ids[1001:2000]] + [(x, x) for x in ids[1001:1010]]
+    pairs = [tuple(rng.sample(ids[2000:], 2)) for _ in range(900)]
+    late = [(ids[5], ids[1500]), (ids[2000], ids[7]), (10**9 + 1, 10**9 + 2)]
+    frame = lambda rows: spark.createDataFrame(rows, "a long, b long")
+
+    def plainly(links):
+        root = {x: x for link in links for x in link}
+        find = lambda x: x if root[x] == x else find(root[x])
+        for a, b in links:
+            a, b = sorted((find(a), find(b)))
+            root[b] = a
+        return {x: find(x) for x in root}
+
+    first = groups.components(frame(chain + star + pairs))
+    assert {r.id: r.component for r in first.collect()} == plainly(chain + star + pairs)
+    assert {r.id: r.component for r in groups.joined(first, frame(late)).collect()} == plainly(chain + star + pairs + late)
