@@ -32,15 +32,35 @@ def payload_text(value: Column | str = "value") -> Column:
     return v.cast("string")
 
 
+def _written_number(text: Column, name: str, value: Column) -> Column:
+    """``value`` of a text field, or the number as the payload writes it where the parser has rewritten it."""
+    number = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    written = F.regexp_extract(text, rf'"{name}"\s*:\s*({number})\s*[,}}]', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(same & ~text.rlike(rf'"{name}"\s*:\s*"'), written).otherwise(value)
+
+
 def parse_payload(value: Column | str = "value") -> Column:
     """Struct of the eight payload fields, NULL for an unreadable payload.
 
     The text is parsed as the only element of an array, as the parser would
-    otherwise ignore whatever follows the first object.
+    otherwise ignore whatever follows the first object.  A bracket after the object could
+    close that array early.  Such a text is whole only if one more element can follow it.
     """
-    elements = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit("]")), T.ArrayType(PAYLOAD), _OPTIONS)
-    only = F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0))))
-    return F.get(only, F.lit(0))
+    text = payload_text(value)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD), _OPTIONS)
+    followed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(T.StringType()), _OPTIONS)
+    whole = ~text.rlike(r"(?s)\}.*\]") | F.coalesce(F.size(followed) == 2, F.lit(False))
+
+    def as_sent(e: Column) -> Column:
+        # Only numbers with a fraction or an exponent are ever rewritten.
+        rewritten = lambda name: F.coalesce(e[name].rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.lit(False))
+        for name in ("vehicle_id", "route_id"):
+            e = F.when(rewritten(name), e.withField(name, _written_number(text, name, e[name]))).otherwise(e)
+        return e
+
+    only = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 1) & whole, F.get(e, F.lit(0))))
+    return F.get(F.transform(only, as_sent), F.lit(0))
 
 
 def payload_fault(value: Column | str = "value") -> Column:

@@ -139,11 +139,11 @@ def validate_snapshots(landed: DataFrame) -> DataFrame:
         landed.select("ingestion_date").distinct()
         .select("ingestion_date", F.explode(members).alias("file_name"))
     )
-    missing = F.array_sort(F.array_except(required[F.col("file_name")], F.col("header")))
+    missing = F.array_sort(F.array_except(required[F.col("file_name")], F.coalesce("header", F.array().cast("array<string>"))))
     joined = (
-        grid.join(headers, ["ingestion_date", "file_name"], "left")
+        grid.join(headers.withColumn("landed", F.lit(True)), ["ingestion_date", "file_name"], "left")
         .join(counts, ["ingestion_date", "file_name"], "left")
-        .withColumn("present", F.col("header").isNotNull())
+        .withColumn("present", F.coalesce("landed", F.lit(False)))
         .select(
             "ingestion_date",
             "file_name",

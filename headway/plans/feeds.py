@@ -15,7 +15,7 @@ from headway.functions.archives import unpack_archives
 from headway.operators import feeds
 from headway.operators.telemetry import observations
 from headway.functions import delays, timekeys
-from headway.sinks.parquet import overwrite_partitioned, overwrite_snapshot
+from headway.sinks.parquet import overwrite_partitioned, overwrite_snapshot, stored
 from headway.sources.tables import feed_archives, landed_feed_files, telemetry_records
 
 
@@ -36,24 +36,29 @@ def _curated(spark, root, file_name, snapshot_date, typed, strict=True) -> DataF
     return feeds.curate(landed, file_name, day, typed=typed)
 
 
-def curate_routes(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
-    """Routes of one landed snapshot, columns chosen by name, values kept as text."""
-    return _curated(spark, root, "routes.txt", snapshot_date, typed=False)
+def _replaced(spark, root, file_name, snapshot_date, path) -> DataFrame:
+    table = _curated(spark, root, file_name, snapshot_date, typed=False)
+    return stored(table, lambda df, to: write_feed_table(df, file_name, to), path, file_name.removesuffix(".txt"))
 
 
-def curate_stops(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
-    """Stops of one landed snapshot, columns chosen by name, values kept as text."""
-    return _curated(spark, root, "stops.txt", snapshot_date, typed=False)
+def curate_routes(spark: SparkSession, root: str, snapshot_date=None, path: str | None = None) -> DataFrame:
+    """Routes of one landed snapshot, columns chosen by name, values kept as text; replaces the table at ``path``."""
+    return _replaced(spark, root, "routes.txt", snapshot_date, path)
 
 
-def curate_trips(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
-    """Trips of one landed snapshot, columns chosen by name, values kept as text."""
-    return _curated(spark, root, "trips.txt", snapshot_date, typed=False)
+def curate_stops(spark: SparkSession, root: str, snapshot_date=None, path: str | None = None) -> DataFrame:
+    """Stops of one landed snapshot, columns chosen by name, values kept as text; replaces the table at ``path``."""
+    return _replaced(spark, root, "stops.txt", snapshot_date, path)
 
 
-def curate_calendar(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
-    """Calendar of one snapshot: weekday flags as text, validity dates parsed from yyyyMMdd."""
-    return _curated(spark, root, "calendar.txt", snapshot_date, typed=False)
+def curate_trips(spark: SparkSession, root: str, snapshot_date=None, path: str | None = None) -> DataFrame:
+    """Trips of one landed snapshot, columns chosen by name, values kept as text; replaces the table at ``path``."""
+    return _replaced(spark, root, "trips.txt", snapshot_date, path)
+
+
+def curate_calendar(spark: SparkSession, root: str, snapshot_date=None, path: str | None = None) -> DataFrame:
+    """Calendar of one snapshot: weekday flags as text, validity dates parsed from yyyyMMdd; replaces the table at ``path``."""
+    return _replaced(spark, root, "calendar.txt", snapshot_date, path)
 
 
 def curate_routes_typed(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
@@ -76,10 +81,10 @@ def curate_calendar_typed(spark: SparkSession, root: str, snapshot_date=None) ->
     return _curated(spark, root, "calendar.txt", snapshot_date, typed=True)
 
 
-def curate_calendar_history(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar rows of every landed snapshot, each under its own ingestion_date."""
+def curate_calendar_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Calendar rows of every landed snapshot, each written under its own ingestion_date at ``path``."""
     landed = landed_feed_files(spark, root)
-    return feeds.curate(landed, "calendar.txt", None)
+    return stored(feeds.curate(landed, "calendar.txt", None), write_calendar_history, path, "calendar")
 
 
 def write_calendar_history(calendar: DataFrame, path: str) -> None:
@@ -285,11 +290,13 @@ def delay_per_trip(spark: SparkSession, root: str, snapshot_date=None) -> DataFr
     )
 
 
+def snapshot_of_path(path: str = "path") -> F.Column:
+    """The snapshot date named by the yyyy-MM-dd folder of an archive path."""
+    return F.try_to_date(F.regexp_extract(path, r"(?:^|/)(\d{4}-\d{2}-\d{2})/[^/]*$", 1), "yyyy-MM-dd")
+
+
 def unpack_feed_archives(spark: SparkSession, root: str) -> DataFrame:
     """Wanted members of every delivered archive with their text; unreadable archives kept visible."""
     archives = feed_archives(spark, root)
     members = unpack_archives(archives)
-    snapshot = F.try_to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
-    return members.select(
-        "path", snapshot.alias("snapshot_date"), "file_name", "bytes", "content"
-    )
+    return members.select("path", snapshot_of_path().alias("snapshot_date"), "file_name", "bytes", "content")

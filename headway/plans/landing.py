@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from headway.functions.archives import unpack_archives
 from headway.operators import feeds
-from headway.plans.feeds import write_feed_table
+from headway.plans.feeds import snapshot_of_path, write_feed_table
 from headway.schemas import FEED_MEMBERS, FEED_TABLES
 from headway.session import fresh_dir
 from headway.sinks.parquet import overwrite_partitioned
@@ -71,11 +71,6 @@ def curate_feed_snapshot(spark: SparkSession, root: str, snapshot_date=None,
     return write_curated_snapshot(landed, day, out_root)
 
 
-def snapshot_of_path(path: str = "path") -> F.Column:
-    """The snapshot date named by the yyyy-MM-dd folder of an archive path."""
-    return F.try_to_date(F.regexp_extract(path, r"(?:^|/)(\d{4}-\d{2}-\d{2})/[^/]*$", 1), "yyyy-MM-dd")
-
-
 def landed_members(archives: DataFrame) -> DataFrame:
     """Unpacked wanted members as landed rows, plus the error of unreadable archives."""
     members = unpack_archives(archives)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from headway.functions import timekeys
 from headway.operators import analytics, facts as facts_ops, feeds, performance
 from headway.schemas import PERFORMANCE_COLUMNS
-from headway.sinks.parquet import overwrite_partitioned
+from headway.sinks.parquet import overwrite_partitioned, stored
 from headway.sources.tables import delay_facts, landed_feed_files
 
 
-def build_route_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly punctuality, speed and occupancy per route over all stored facts."""
-    return performance.route_hour_performance(delay_facts(spark, root))
+def build_route_performance(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Hourly punctuality, speed and occupancy per route over all stored facts, written over the table at ``path``."""
+    return stored(performance.route_hour_performance(delay_facts(spark, root)), write_route_performance, path, "route_performance")
 
 
 def write_route_performance(perf: DataFrame, path: str) -> None:
@@ -35,7 +35,7 @@ def route_performance_with_names(spark: SparkSession, root: str) -> DataFrame:
     Route names are one row per route id of one snapshot, a table bounded by
     the network; the join leaves every performance row in place.
     """
-    perf = build_route_performance(spark, root)
+    perf = performance.route_hour_performance(delay_facts(spark, root))
     landed = landed_feed_files(spark, root)
     latest = feeds.latest_snapshot(landed, "routes.txt")
     if latest is None:
@@ -50,17 +50,6 @@ def route_performance_with_names(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def route_performance_partial_refresh(spark: SparkSession, root: str,
-                                      dates: Iterable[str | None] | None = None) -> DataFrame:
-    """Route performance recomputed for the chosen UTC dates only, from all their facts.
-
-    ``dates`` holds 'yyyy-MM-dd' texts and may hold None for facts without an
-    event time; by default every date present is refreshed.
-    """
-    facts = delay_facts(spark, root)
-    return performance_for_dates(facts, dates)
-
-
 def performance_for_dates(facts: DataFrame, dates: Iterable[str | None] | None) -> DataFrame:
     """Route performance of the chosen UTC dates (None: every date), reading only their facts."""
     if dates is None:
@@ -114,9 +103,9 @@ def hour_bucket_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def restamp_facts_local_time(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
-    """Facts re-keyed to the service date and hour of their event time in ``tz``."""
-    return facts_ops.restamp_local_time(delay_facts(spark, root), tz)
+def restamp_facts_local_time(spark: SparkSession, root: str, tz: str = "UTC", path: str | None = None) -> DataFrame:
+    """Facts re-keyed to the service date and hour of their event time in ``tz``, written to ``path``."""
+    return stored(facts_ops.restamp_local_time(delay_facts(spark, root), tz), write_restamped_facts, path, "local_facts")
 
 
 def write_restamped_facts(facts: DataFrame, path: str) -> None:
@@ -124,9 +113,9 @@ def write_restamped_facts(facts: DataFrame, path: str) -> None:
     overwrite_partitioned(facts, path, ["service_date"])
 
 
-def dedupe_fact_reappends(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table without the copies that later runs appended again."""
-    return facts_ops.dedupe_reappends(delay_facts(spark, root))
+def dedupe_fact_reappends(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The fact table without the copies that later runs appended again, written to the new location ``path``."""
+    return stored(facts_ops.dedupe_reappends(delay_facts(spark, root)), write_repaired_facts, path, "repaired_facts")
 
 
 def write_repaired_facts(facts: DataFrame, path: str) -> None:
@@ -134,14 +123,14 @@ def write_repaired_facts(facts: DataFrame, path: str) -> None:
     overwrite_partitioned(facts, path, ["service_date"])
 
 
-def route_performance_repaired(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly route performance as if no run had re-appended old facts.
+def route_performance_repaired(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Hourly route performance as if no run had re-appended old facts, written over the table at ``path``.
 
     Computed straight from each observation's earliest append, weighted by
     how many equal rows that run wrote, so no row is re-materialised.
     """
     firsts = facts_ops.first_appends(delay_facts(spark, root))
-    return performance.route_hour_performance(firsts, weight="copies")
+    return stored(performance.route_hour_performance(firsts, weight="copies"), write_route_performance, path, "route_performance")
 
 
 def fact_append_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from headway.operators import facts as facts_ops
 from headway.operators import fleet, quality
 from headway.operators.telemetry import decode_records, observations, payload_faults, raw_telemetry
 from headway.schemas import PAYLOAD_FIELDS
-from headway.sinks.parquet import append_partitioned, overwrite_partitioned
+from headway.sinks.parquet import append_partitioned, overwrite_partitioned, stored
 from headway.sources.tables import telemetry_records
 
 
@@ -63,9 +63,9 @@ def fact_delay_status(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def backfill_raw_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    """Raw telemetry rebuilt in batch, each record filed under its broker arrival hour."""
-    return raw_telemetry(telemetry_records(spark, root), keep=["partition", "offset"])
+def backfill_raw_telemetry(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Raw telemetry rebuilt in batch in the lake at ``path``, each record filed under its broker arrival hour."""
+    return stored(raw_telemetry(telemetry_records(spark, root), keep=["partition", "offset"]), write_raw_backfill, path, "raw_telemetry")
 
 
 def write_raw_backfill(raw: DataFrame, path: str) -> None:
@@ -74,10 +74,13 @@ def write_raw_backfill(raw: DataFrame, path: str) -> None:
 
 
 def build_delay_facts(spark: SparkSession, root: str, tz: str = "UTC",
-                      now: datetime | None = None) -> DataFrame:
-    """One delay fact per telemetry record; ingestion_ts is ``now`` (the run start)."""
+                      now: datetime | None = None, path: str | None = None) -> DataFrame:
+    """One delay fact per telemetry record, appended to the table at ``path``; ingestion_ts is ``now`` (the run start).
+
+    Every run appends all records; ``build_delay_facts_incremental`` adds each of them once.
+    """
     obs = observations(telemetry_records(spark, root), keep=[])
-    return facts_ops.facts_from_observations(obs, tz=tz, now=now)
+    return stored(facts_ops.facts_from_observations(obs, tz=tz, now=now), append_delay_facts, path, "delay_facts")
 
 
 def append_delay_facts(facts: DataFrame, path: str) -> None:
@@ -85,9 +88,9 @@ def append_delay_facts(facts: DataFrame, path: str) -> None:
     append_partitioned(facts, path, ["service_date"])
 
 
-def quarantine_malformed_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    """Records whose payload is not a fully readable telemetry object."""
-    return payload_faults(telemetry_records(spark, root))
+def quarantine_malformed_telemetry(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Records whose payload is not a fully readable telemetry object, added to the quarantine table at ``path``."""
+    return stored(payload_faults(telemetry_records(spark, root)), write_quarantine, path, "quarantine")
 
 
 def write_quarantine(faults: DataFrame, path: str) -> None:
@@ -138,10 +141,14 @@ def route_disruption_incidents(spark: SparkSession, root: str) -> DataFrame:
     return fleet.disruption_incidents(disruption_windows(telemetry_records(spark, root)))
 
 
-def replay_telemetry_to_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Stored telemetry re-encoded as keyless JSON messages with the eight payload fields."""
+def replay_telemetry_to_topic(spark: SparkSession, root: str, servers: str | None = None,
+                              topic: str = "vehicle_telemetry") -> DataFrame:
+    """Stored telemetry re-encoded as keyless JSON messages, published to ``topic`` if ``servers`` are given."""
     decoded = decode_records(telemetry_records(spark, root), keep=[])
-    return decoded.select(encode_payload(PAYLOAD_FIELDS).alias("value"))
+    messages = decoded.select(encode_payload(PAYLOAD_FIELDS).alias("value"))
+    if servers:
+        publish_topic(messages, servers, topic)
+    return messages
 
 
 def publish_topic(messages: DataFrame, servers: str, topic: str) -> None:

@@ -7,8 +7,12 @@ date, instead of every task writing a small file into every partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from headway.session import fresh_dir
+
 
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Add rows under their partitions and keep every existing file."""
@@ -34,3 +38,14 @@ def overwrite_partitioned(df: DataFrame, path: str, by: list[str], dynamic: bool
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
+
+
+def stored(df: DataFrame, write: Callable[[DataFrame, str], None], path: str | None, name: str) -> DataFrame:
+    """The table at ``path`` after ``write`` has put ``df`` there, with the columns of ``df``.
+
+    Without a path it goes to a new folder under the session's checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = path or f"{fresh_dir(spark, name)}/{name}"
+    write(df, path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

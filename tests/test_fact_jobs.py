@@ -6,12 +6,13 @@ import pytest
 
 from headway.plans import performance as jobs
 from headway.plans import performance_sql as sql
+from headway.plans import refresh
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     (jobs.build_route_performance, sql.ROUTE_PERFORMANCE_SQL),
     (jobs.route_hour_performance_local_time, sql.ROUTE_PERFORMANCE_SQL),
-    (jobs.route_performance_partial_refresh, sql.ROUTE_PERFORMANCE_SQL),
+    (refresh.route_performance_partial_refresh, sql.ROUTE_PERFORMANCE_SQL),
     (jobs.route_day_performance, sql.ROUTE_DAY_PERFORMANCE_SQL),
     (jobs.network_hour_performance, sql.NETWORK_HOUR_PERFORMANCE_SQL),
     (jobs.hour_of_day_profile, sql.HOUR_OF_DAY_PROFILE_SQL),

@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 
 from headway.operators.facts import facts_from_observations
+from headway.operators.performance import route_hour_performance
 from headway.operators.telemetry import observations
-from headway.plans import performance
 from headway.plans.performance import performance_for_dates
 from headway.sinks.parquet import append_partitioned
 from headway.sources.tables import delay_facts, read_fact_lake, read_table
@@ -19,7 +19,7 @@ def plan_of(df) -> str:
 
 
 def test_route_performance_one_shuffle_pruned_scan(spark, sf01):
-    plan = plan_of(performance.build_route_performance(spark, sf01))
+    plan = plan_of(route_hour_performance(delay_facts(spark, sf01)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_count" in plan  # map-side partial aggregation before the shuffle
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)

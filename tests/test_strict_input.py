@@ -15,7 +15,8 @@ from tests.builders import payload, records
 from tests.test_streaming import BASE, _append, _record
 
 # Deliberately broken payloads, made up for the test.
-BROKEN = ["{'vehicle_id': 'v'}", '{"vehicle_id": "v", "lat": NaN}', '{"vehicle_id": "v"} more', '{"vehicle_id": "v"},{}', "[{}]", "", " ", "7", "null"]
+BROKEN = ["{'vehicle_id': 'v'}", '{"vehicle_id": "v", "lat": NaN}', '{"vehicle_id": "v"} more', '{"vehicle_id": "v"},{}', "[{}]", "", " ", "7", "null",
+          '{"vehicle_id": "v"}] more', '{"vehicle_id": "v"}]', '{"vehicle_id": "v"},null]', '{"vehicle_id": "v"}],[{"a": 1}']
 
 
 def test_broken_payloads_decode_to_nulls_and_are_quarantined(spark):
@@ -36,7 +37,14 @@ def test_a_misfit_value_is_null_alone(spark):
 def test_filters_do_not_parse_again(spark):
     rows = decode_records(records(spark, [payload(lat=1.0)])).where("lat > 0 and lat < 5 and lon is null")
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    once = decode_records(records(spark, [payload(lat=1.0)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == once.count("from_json")
+
+
+def test_numbers_sent_for_text_keep_their_text(spark):
+    texts = ['{"route_id": 1.50}', '{"route_id":1e3}', '{"route_id": 12}', '{"route_id": "1.5", "x": {"route_id": 1.50}}', '{"x": [{"y": 1}], "route_id": "}]"}']
+    rows = decode_records(records(spark, texts)).orderBy("offset").collect()
+    assert [r.route_id for r in rows] == ["1.50", "1e3", "12", "1.5", "}]"]
 
 
 def test_topic_files_with_an_old_date_are_read(spark, scratch):
