@@ -2,9 +2,11 @@
 
 Each rule looks at one measure of a text and votes for keeping it (1), against
 it (-1) or abstains (0).  Expectation-maximisation then estimates, without any
-labels, how often each rule is right about good and about bad texts, and from
-that each text's probability of being good.  A text goes if it fails a fixed
-minimum or if that probability is below one half.
+labels, how often each rule votes in each way on good and on bad texts, and from
+that each text's probability of being good.  So a vote against a text counts for little
+if its rule is seldom borne out by others, and abstaining where good texts
+get a vote counts against it.  A text goes if it fails a fixed minimum or if that probability is
+below one half; the model learns from the texts that pass the minimum.
 
 Only DataFrame expressions run on the executors.  The model is fitted to the
 counts of vote combinations, of which there are at most 3 to the power of the
@@ -100,37 +102,37 @@ def vote(measure: str, good: Callable[[Column], Column], bad: Callable[[Column],
 
 @dataclass(frozen=True)
 class Weights:
-    """What a fitted model knows: the share of good texts, and for each rule how
-    often its votes are right on good texts and on bad ones."""
+    """What a fitted model knows: the share of good texts, and for each rule how often
+    it votes -1, 0 and 1 on good texts and on bad ones."""
 
     good: float
-    right_if_good: tuple[float, ...]
-    right_if_bad: tuple[float, ...]
+    if_good: tuple[tuple[float, ...], ...]
+    if_bad: tuple[tuple[float, ...], ...]
 
 
-def probability(votes: Column, good: Column, right_if_good: Column, right_if_bad: Column) -> Column:
+# The first guess, worth as much as this many texts: most texts are good, and rules seldom speak against those.
+GUESS_TEXTS = 10.0
+GUESS = (0.8, (0.01, 0.09, 0.9), (0.2, 0.3, 0.5))
+
+
+def probability(votes: Column, good: Column, if_good: Column, if_bad: Column) -> Column:
     """The probability that a text with these ``votes`` is good; all but ``good`` are arrays in the rules' order."""
-    a, b = lambda k: right_if_good[k], lambda k: right_if_bad[k]
-    weight = lambda v, k: F.when(v == 1, F.log(a(k) / (1 - b(k)))).when(v == -1, F.log((1 - a(k)) / b(k))).otherwise(0.0)
+    weight = lambda v, k: F.log(if_good[k][v + 1] / if_bad[k][v + 1])
     return 1 / (1 + F.exp(-F.aggregate(F.transform(votes, weight), F.log(good / (1 - good)), lambda x, y: x + y)))
 
 
 def _literals(w: Weights) -> tuple[Column, Column, Column]:
-    numbers = lambda xs: F.array(*[F.lit(float(x)) for x in xs])
-    return F.lit(w.good), numbers(w.right_if_good), numbers(w.right_if_bad)
+    numbers = lambda rows: F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in rows])
+    return F.lit(w.good), numbers(w.if_good), numbers(w.if_bad)
 
 
 def fit(judgements: DataFrame, votes: str, rules: int, rounds: int = ROUNDS) -> Weights:
-    """Estimate the accuracy of ``rules`` rules from how their ``votes`` agree.
+    """Estimate how ``rules`` rules vote on good and bad texts from how their ``votes`` agree.
 
-    The first guess trusts every rule: each kind of bad text trips few rules, so
-    a single vote against a text outweighs the others' votes for it.  Estimates
-    lie halfway between the votes and that guess; otherwise a rule that finds
-    its own kind of fault alone would count as wrong.  Without rows the guess
-    is returned.
+    The first guess only says which kind of text is the good one: it counts as
+    ``GUESS_TEXTS`` texts, whatever the size of the corpus.  Without rows it is returned.
     """
-    start = Weights(0.8, (0.99,) * rules, (0.2,) * rules)
-    good0, a0, b0 = _literals(start)
+    start = Weights(GUESS[0], (GUESS[1],) * rules, (GUESS[2],) * rules)
     state = lambda good, a, b: F.struct(good.alias("good"), a.alias("a"), b.alias("b"))
     add = lambda xs: F.aggregate(xs, F.lit(0.0), lambda x, y: x + y)
     patterns = judgements.groupBy(F.col(votes).alias("votes")).agg(F.count(F.lit(1)).cast("double").alias("n"))
@@ -141,27 +143,22 @@ def fit(judgements: DataFrame, votes: str, rules: int, rounds: int = ROUNDS) ->
         weighed = F.transform("p", lambda x: F.struct(x["votes"].alias("v"), x["n"].alias("n"), (x["n"] * p(x)).alias("good")))
 
         def estimate(w: Column) -> Column:
-            good, bad = lambda x: x["good"], lambda x: x["n"] - x["good"]
+            each = F.sequence(F.lit(0), F.lit(rules - 1))
 
-            def share(k: Column, right: int, weight: Callable[[Column], Column], before: Column) -> Column:
-                size = add(F.transform(w, weight)) + 1
-                part = add(F.transform(w, lambda x: F.when(x["v"][k] == right, weight(x)).otherwise(0.0)))
-                whole = add(F.transform(w, lambda x: F.when(x["v"][k] != 0, weight(x)).otherwise(0.0)))
-                return (part + size * before) / (whole + size)
+            def shares(weight: Callable[[Column], Column], guess: tuple[float, ...]) -> Column:
+                size = add(F.transform(w, weight)) + GUESS_TEXTS
+                part = lambda k, vote: add(F.transform(w, lambda x: F.when(x["v"][k] == vote, weight(x)).otherwise(0.0)))
+                return F.transform(each, lambda k: F.array(*[(part(k, v - 1) + GUESS_TEXTS * g) / size for v, g in enumerate(guess)]))
 
-            texts = add(F.transform(w, lambda x: x["n"]))
-            each = F.sequence(F.lit(0), F.lit(rules - 1))
-            return state(
-                (add(F.transform(w, good)) + texts * good0) / (2 * texts),
-                F.transform(each, lambda k: share(k, 1, good, a0[k])),
-                F.transform(each, lambda k: share(k, -1, bad, b0[k])),
-            )
+            good, texts = add(F.transform(w, lambda x: x["good"])), add(F.transform(w, lambda x: x["n"]))
+            share = (good + GUESS_TEXTS * GUESS[0]) / (texts + GUESS_TEXTS)
+            return state(share, shares(lambda x: x["good"], GUESS[1]), shares(lambda x: x["n"] - x["good"], GUESS[2]))
 
         return _let(weighed, estimate)
 
-    last = F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), state(good0, a0, b0), next_guess)
+    last = F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), state(*_literals(start)), next_guess)
     row = patterns.select(last.alias("w")).first()
-    return Weights(row.w.good, tuple(row.w.a), tuple(row.w.b)) if row else start
+    return Weights(row.w.good, tuple(map(tuple, row.w.a)), tuple(map(tuple, row.w.b))) if row else start
 
 
 def judged(docs: DataFrame, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
@@ -177,7 +174,7 @@ def judged(docs: DataFrame, text: str = "text", keep: Sequence[str] | None = Non
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     votes = F.array(*[vote(*rule) for rule in RULES.values()])
     df = written(df.select("*", failed.alias("base_failed"), votes.alias("votes")), "quality")
-    p = probability(F.col("votes"), *_literals(fit(df, "votes", len(RULES))))
+    p = probability(F.col("votes"), *_literals(fit(df.where("not base_failed"), "votes", len(RULES))))
     return df.withColumn("p_good", p).withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
 
 

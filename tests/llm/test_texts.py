@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from headway.llm import fingerprints, language, mixing, personal, pieces, quality, tokencounts
 
@@ -43,6 +44,7 @@ def test_quality_measures_match_plain_python(spark, docs):
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (row.n_words, row.word_chars) == (len(words), sum(map(len, words)))
         assert row.n_repeat_words == repeated_words(words)
+        assert row.n_symbols == len(re.findall("[#*$%&|<>]", text))
         assert row.n_dup_lines == len(lines) - len(set(lines))
         assert row.base_failed == (len(words) < 10 or 100 * row.n_repeat_words > 20 * len(words))
         assert not (row.base_failed and row.kept)
@@ -63,6 +65,38 @@ def test_numbers_in_a_clean_short_text_do_not_count_against_it(spark):
     assert [found[i].votes[rule] for i in range(2)] == [0, -1] and found[0].kept
 
 
+def plain_fit(patterns: dict, rounds: int) -> tuple:
+    """Expectation-maximisation over counted votes, and each pattern's probability of being good."""
+    share, good, bad = quality.GUESS[0], *([list(g) for _ in range(3)] for g in quality.GUESS[1:])
+
+    def p(votes):
+        odds = share / (1 - share) * math.prod(good[k][v + 1] / bad[k][v + 1] for k, v in enumerate(votes))
+        return odds / (1 + odds)
+
+    for _ in range(rounds):
+        known = {v: p(v) for v in patterns}
+        weights = ({v: n * known[v] for v, n in patterns.items()}, {v: n * (1 - known[v]) for v, n in patterns.items()})
+        prior = quality.GUESS_TEXTS
+        good, bad = ([[(sum(x for v, x in w.items() if v[k] == vote - 1) + prior * g) / (sum(w.values()) + prior) for vote, g in enumerate(guess)]
+                      for k in range(3)] for w, guess in zip(weights, quality.GUESS[1:]))
+        share = (sum(weights[0].values()) + prior * quality.GUESS[0]) / (sum(patterns.values()) + prior)
+    return share, good, bad, p
+
+
+def test_the_model_overrules_votes_in_both_directions(spark):
+    # Two rules agree on bad texts; the third often votes against texts that the others find good.
+    patterns = {(1, 1, 1): 700, (1, 1, -1): 90, (1, 1, 0): 10, (-1, -1, 1): 80, (-1, 0, 1): 30, (0, -1, 1): 30, (0, 0, 1): 4}
+    rows = spark.createDataFrame([(list(v),) for v, n in patterns.items() for _ in range(n)], "votes array<byte>")
+    fitted = quality.fit(rows, "votes", 3)
+    share, good, bad, p = plain_fit(patterns, quality.ROUNDS)
+    assert fitted.good == pytest.approx(share)
+    assert np.allclose(fitted.if_good, good) and np.allclose(fitted.if_bad, bad)
+    judged = rows.distinct().withColumn("p", quality.probability(F.col("votes"), *quality._literals(fitted)))
+    found = {tuple(r.votes): r.p for r in judged.collect()}
+    assert all(found[v] == pytest.approx(p(v)) for v in patterns)
+    assert found[1, 1, -1] > 0.5 > found[0, 0, 1]
+
+
 def test_votes_separate_labelled_documents(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     rows = quality.document_quality(spark, sf01).join(labels, "doc_id").where("not base_failed").collect()
