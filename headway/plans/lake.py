@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,7 @@ from headway.operators.facts import facts_from_observations
 from headway.schemas import FACTS
 from headway.session import fresh_dir
 from headway.sinks.parquet import append_partitioned
-from headway.sources.tables import raw_lake, read_fact_lake
+from headway.sources.tables import raw_lake, read_fact_lake, read_if_there
 
 HOUR = ["ingest_date", "ingest_hour"]
 LAKE_ROW = "lake_row"
@@ -34,15 +33,6 @@ FACTS_WITH_ORIGIN = T.StructType(
 )
 
 
-def _stored_facts(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(FACTS_WITH_ORIGIN).parquet(path).select(*ORIGIN)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def rows_without_fact(lake: DataFrame, facts: DataFrame | None) -> DataFrame:
     """Lake rows (measures and origin) that have no fact yet, equal rows counted.
 
@@ -70,7 +60,8 @@ def append_lake_facts(lake: DataFrame, path: str, tz: str = "UTC", now: datetime
     an unchanged lake adds nothing, and rows may come late, in any file and with any arrival
     time.  Hours that have left the lake keep their facts.  One run at a time may write to a table.
     """
-    rows = rows_without_fact(lake, _stored_facts(lake.sparkSession, path))
+    stored = read_if_there(lake.sparkSession, path, FACTS_WITH_ORIGIN)
+    rows = rows_without_fact(lake, None if stored is None else stored.select(*ORIGIN))
     obs = rows.withColumn("event_time", timekeys.event_time("timestamp"))
     append_partitioned(facts_from_observations(obs, tz=tz, now=now, keep=ORIGIN), path, ["service_date"])
 

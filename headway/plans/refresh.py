@@ -19,11 +19,15 @@ from headway.operators.facts import facts_from_observations
 from headway.operators.facts import run_start as facts_run_start
 from headway.operators.telemetry import observations
 from headway.plans.performance import performance_for_dates
-from headway.schemas import PERFORMANCE_COLUMNS
+from headway.schemas import FACTS, PERFORMANCE_COLUMNS
 from headway.session import fresh_dir
-from headway.sinks.parquet import overwrite_partitioned
-from headway.sources.tables import delay_facts, read_fact_lake
-from headway.sources.topic import stream_retained_topic
+from headway.sinks.parquet import append_partitioned, overwrite_partitioned
+from headway.sources.tables import delay_facts, read_fact_lake, read_if_there, telemetry_records
+
+# Facts are stored with the record they come from; readers of the fact columns don't see these.
+RECORD_ID = ["topic_partition", "topic_offset"]
+FACTS_WITH_RECORD = T.StructType([*FACTS.fields, T.StructField("topic_partition", T.IntegerType()), T.StructField("topic_offset", T.LongType())])
+OFFSET_RANGE = 1_000_000
 
 PERFORMANCE_SCHEMA = T.StructType(
     [
@@ -73,17 +77,44 @@ def start_fact_stream(records: DataFrame, facts_path: str, checkpoint: str, tz:
     return writer.start()
 
 
-def build_delay_facts_incremental(spark: SparkSession, root: str, tz: str = "UTC",
-                                  facts_path: str | None = None,
-                                  checkpoint: str | None = None,
+def records_without_fact(records: DataFrame, facts: DataFrame | None) -> DataFrame:
+    """Topic records (value and record id) that have no fact yet, each once.
+
+    Offsets are compared by range first, which reads no payload.  Most ranges are
+    wholly new or wholly done.  Only where a range has grown, or holds a record in several
+    copies, are its records compared one by one.
+    """
+    rows = records.select("value", F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"))
+    span = ["topic_partition", F.floor(F.col("topic_offset") / OFFSET_RANGE).alias("offset_range")]
+    once = rows.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies"))
+    ranges = once.groupBy(*span).agg(F.count(F.lit(1)).alias("held"), F.max("copies").alias("copies"))
+    if facts is None:
+        ranges = ranges.withColumn("done", F.lit(0).cast("long"))
+    else:
+        ranges = ranges.join(facts.groupBy(*span).agg(F.count(F.lit(1)).alias("done")), ["topic_partition", "offset_range"], "left")
+        ranges = ranges.fillna(0, ["done"])
+    keys = ["topic_partition", "offset_range"]
+    rows = rows.select("*", span[1])
+    new = rows.join(ranges.where("done = 0 and copies = 1"), keys, "left_semi")
+    mixed = rows.join(ranges.where("held > done and (done > 0 or copies > 1)"), keys, "left_semi").dropDuplicates(RECORD_ID)
+    if facts is not None:
+        mixed = mixed.join(facts, RECORD_ID, "left_anti")
+    return new.unionByName(mixed).drop("offset_range")
+
+
+def build_delay_facts_incremental(spark: SparkSession, root: str, tz: str = "UTC", facts_path: str | None = None,
                                   run_start: dt.datetime | None = None) -> DataFrame:
-    """Bring the fact lake up to date with every record not yet processed; return the lake."""
-    base = fresh_dir(spark, "delay-facts") if facts_path is None else None
-    facts_path = facts_path or f"{base}/facts"
-    checkpoint = checkpoint or f"{base or facts_path}/_checkpoint"
-    query = start_fact_stream(stream_retained_topic(spark, root), facts_path, checkpoint, tz=tz,
-                              run_start=run_start)
-    query.awaitTermination()
+    """Bring the fact lake up to date with every retained record that has no fact yet; return the lake.
+
+    Each fact is stored with its record's partition and offset, so the lake itself says what was
+    done: however the topic's files grow, are merged or copied, and wherever an earlier run
+    stopped, each record becomes one fact.  One run at a time may write to a lake.
+    """
+    facts_path = facts_path or f"{fresh_dir(spark, 'delay-facts')}/facts"
+    stored = read_if_there(spark, facts_path, FACTS_WITH_RECORD)
+    records = records_without_fact(telemetry_records(spark, root), None if stored is None else stored.select(*RECORD_ID))
+    facts = facts_from_observations(observations(records, keep=RECORD_ID), tz=tz, now=run_start, keep=tuple(RECORD_ID))
+    append_partitioned(facts, facts_path, ["service_date"])
     return read_fact_lake(spark, facts_path)
 
 
@@ -102,8 +133,7 @@ def refresh_route_performance(spark: SparkSession, root: str, lake: str | None =
     marker = f"{lake}/_checkpoints/route_performance_current_through"
     run_start = facts_run_start()
     facts = build_delay_facts_incremental(
-        spark, root, facts_path=facts_path, checkpoint=f"{lake}/_checkpoints/delay_facts",
-        run_start=run_start,
+        spark, root, facts_path=facts_path, run_start=run_start,
     )
     perf_path = f"{lake}/route_performance"
     since = _read_marker(spark, marker)

@@ -7,7 +7,9 @@ pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from headway.schemas import FACTS
 
@@ -48,6 +50,16 @@ def read_fact_lake(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACTS).parquet(path).select(*[c.name for c in FACTS.fields])
 
 
+def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def landed_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed feed members: ingestion_date, file_name, content (whole file text)."""
     return read_table(spark, root, LANDED_FEED_FILES)

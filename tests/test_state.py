@@ -35,17 +35,17 @@ def test_incremental_facts_process_each_record_once(spark, sf001, scratch):
     staged = _topic_folder(sf001, scratch, 2)
     topic = os.path.join(scratch, "telemetry_messages.parquet")
     os.makedirs(topic)
-    lake, checkpoint = f"{scratch}/facts", f"{scratch}/checkpoint"
+    lake = f"{scratch}/facts"
     expected = telemetry_jobs.build_delay_facts(spark, sf001).drop("ingestion_ts")
 
     shutil.copy(staged[0], topic)
-    first = refresh.build_delay_facts_incremental(spark, scratch, facts_path=lake, checkpoint=checkpoint)
+    first = refresh.build_delay_facts_incremental(spark, scratch, facts_path=lake)
     n_first = first.count()
-    again = refresh.build_delay_facts_incremental(spark, scratch, facts_path=lake, checkpoint=checkpoint)
+    again = refresh.build_delay_facts_incremental(spark, scratch, facts_path=lake)
     assert again.count() == n_first  # a rerun with no new records adds nothing
 
     shutil.copy(staged[1], topic)
-    done = refresh.build_delay_facts_incremental(spark, scratch, facts_path=lake, checkpoint=checkpoint)
+    done = refresh.build_delay_facts_incremental(spark, scratch, facts_path=lake)
     got = done.drop("ingestion_ts")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -54,6 +54,29 @@ def test_incremental_facts_process_each_record_once(spark, sf001, scratch):
     assert done.where(F.col("service_date") != F.to_date("event_time")).count() == 0
 
 
+def test_topic_files_that_grow_merge_or_repeat_give_one_fact_a_record(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(refresh, "OFFSET_RANGE", 50)  # several ranges in a small topic
+    table = pq.read_table(os.path.join(sf001, "telemetry_messages.parquet")).sort_by("timestamp")
+    topic, lake = os.path.join(scratch, "telemetry_messages.parquet"), f"{scratch}/facts"
+    os.makedirs(topic)
+    n = table.num_rows // 4
+    steps = [
+        {"a": table.slice(n, n)},  # later records first
+        {"a": table.slice(n // 2, 2 * n)},  # the same file, grown at both ends
+        {"b": table.slice(0, 3 * n)},  # a merged copy beside it
+        {"b": table, "c": table.slice(0, n)},
+    ]
+    want = [n, 2 * n, 3 * n, table.num_rows]
+    for files, expected in zip(steps, want):
+        for name, rows in files.items():
+            pq.write_table(rows, os.path.join(topic, f"{name}.parquet"))
+        for _ in range(2):
+            facts = refresh.build_delay_facts_incremental(spark, scratch, facts_path=lake)
+            assert facts.count() == expected
+    got, whole = facts.drop("ingestion_ts"), telemetry_jobs.build_delay_facts(spark, sf001).drop("ingestion_ts")
+    assert got.exceptAll(whole).count() == whole.exceptAll(got).count() == 0
+
+
 def test_partial_refresh_replaces_only_chosen_dates(spark, sf001, scratch):
     table = f"{scratch}/performance"
     full = refresh.route_performance_partial_refresh(spark, sf001, table_path=table)
@@ -189,7 +212,7 @@ def test_daily_ingest_of_unreadable_archive_fails_before_curated_writes(spark, s
 
 def test_compacting_the_fact_lake_keeps_every_fact(spark, sf001, scratch):
     lake = f"{scratch}/facts"
-    refresh.build_delay_facts_incremental(spark, sf001, facts_path=lake, checkpoint=f"{scratch}/ck")
+    refresh.build_delay_facts_incremental(spark, sf001, facts_path=lake)
     source = read_fact_lake(spark, lake)
     compact = refresh.compact_fact_lake(spark, lake, f"{scratch}/compact")
     assert compact.exceptAll(source).count() == 0 and source.exceptAll(compact).count() == 0
