@@ -58,22 +58,6 @@ def read_raw_lake(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(RAW_TELEMETRY).parquet(raw_path).select(*RAW_TELEMETRY_COLUMNS)
 
 
-def compact_raw_lake(spark: SparkSession, stream_lake: str, table_path: str,
-                     dates: list[str] | None = None) -> DataFrame:
-    """Copy chosen arrival dates of the stream-written raw lake into a compact table.
-
-    The file sink leaves a few files per micro-batch and arrival hour and its
-    folder must not be rewritten in place, so compaction copies: the chosen
-    ``ingest_date`` partitions (all by default; pruned on read) are written,
-    rebalanced, into a batch-owned table, replacing only those hours there.
-    """
-    raw = read_raw_lake(spark, stream_lake)
-    if dates is not None:
-        raw = raw.where(F.col("ingest_date").isin(list(dates)))
-    overwrite_partitioned(raw, table_path, ["ingest_date", "ingest_hour"], dynamic=True)
-    return read_raw_lake(spark, table_path)
-
-
 def _ingest(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
     base = fresh_dir(spark, name)
     start_raw_ingest(records, f"{base}/raw", f"{base}/_checkpoint", available_now=True).awaitTermination()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from headway.plans import compaction
 from headway.sources.topic import stream_retained_topic
 from headway.streaming import disruptions
 from headway.streaming.jobs import read_raw_lake, start_raw_ingest, start_vehicle_positions
@@ -123,11 +124,10 @@ def test_live_performance_merges_later_batches_into_touched_dates(spark, sf001,
     assert_same_rows(rows_of_spark(read_performance(spark, f"{scratch}/perf")), expected)
 
 
-def test_compacting_the_raw_lake_keeps_every_record(spark, sf001, scratch):
-    from headway.streaming.jobs import compact_raw_lake
-
+def test_the_streamed_lake_compacts_to_the_same_rows(spark, sf001, scratch):
     raw = f"{scratch}/raw"
     start_raw_ingest(stream_retained_topic(spark, sf001), raw, f"{scratch}/ck", available_now=True).awaitTermination()
     source = read_raw_lake(spark, raw)
-    compact = compact_raw_lake(spark, raw, f"{scratch}/compact")
+    compaction.compact(source, f"{scratch}/compact")
+    compact = compaction.read_compacted_lake(spark, f"{scratch}/compact")
     assert compact.exceptAll(source).count() == 0 and source.exceptAll(compact).count() == 0
