@@ -234,8 +234,8 @@ def telemetry_position_outliers(spark: SparkSession, root: str, snapshot_date=No
 def delay_per_trip(spark: SparkSession, root: str, snapshot_date=None) -> DataFrame:
     """Delay seen by each scheduled trip: its route's facts on the days its service runs.
 
-    Telemetry carries no trip id and the feed no stop times, so a fact can be
-    tied to a trip only through its route and day: a trip's figures pool the
+    Facts carry no trip id, so a fact can be tied to a trip only through its
+    route and day (``delay_per_trip_from_stop_times`` uses the raw lake's trip ids): a trip's figures pool the
     facts of its route on every service date on which the trip's service
     runs (per the snapshot's calendar).  Weekday and weekend trips of a route
     therefore differ, while trips sharing route and service share figures.
