@@ -149,19 +149,20 @@ def live_route_hour_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def start_vehicle_positions(records: DataFrame, table_path: str, checkpoint: str,
                             available_now: bool = False, interval: str = MICRO_BATCH) -> StreamingQuery:
-    """Each vehicle's latest position, upserted as records arrive.
+    """Each vehicle's latest position, upserted as records arrive; ``positions.read_positions`` reads the table.
 
     The state is one row per vehicle (the fleet bounds it): a streaming
     ``max`` over a struct ordered by event time, then arrival, partition and
-    offset, so a late record replaces the row only if it wins that order.
+    offset, so a late record replaces the row only if it wins that order.  A trigger
+    writes only the vehicles it changed.
     """
     latest = positions.latest_positions(records)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        positions.add_positions(batch, table_path, epoch)
 
     writer = (
-        latest.writeStream.outputMode("complete")
+        latest.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
@@ -174,7 +175,7 @@ def vehicle_last_position(spark: SparkSession, root: str) -> DataFrame:
     start_vehicle_positions(
         stream_retained_topic(spark, root), f"{base}/table", f"{base}/_checkpoint", available_now=True
     ).awaitTermination()
-    return spark.read.parquet(f"{base}/table").select(*positions.POSITION_COLUMNS)
+    return positions.read_positions(spark, f"{base}/table")
 
 
 def detect_route_disruptions(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from headway.plans import compaction
 from headway.sources.topic import stream_retained_topic
-from headway.streaming import disruptions
+from headway.streaming import disruptions, positions
 from headway.streaming.jobs import read_raw_lake, start_raw_ingest, start_vehicle_positions
 from tests.builders import RECORD, payload
 
@@ -81,10 +81,23 @@ def test_late_record_replaces_position_only_if_newer(spark, scratch):
         stream_retained_topic(spark, scratch, max_files_per_trigger=1), table, f"{scratch}/ck", available_now=True
     )
     query.awaitTermination()
-    [row] = spark.read.parquet(table).collect()
+    [row] = positions.read_positions(spark, table).collect()
     assert (row.route_id, row.delay_seconds) == ("r2", 3)
 
 
+def test_a_trigger_stores_only_the_vehicles_it_changed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(positions, "WHOLE_EVERY", 3)
+    topic, table, t = f"{scratch}/telemetry_messages.parquet", f"{scratch}/positions", dt.datetime(2024, 1, 1, 9, 0)
+    moved = [["a", "b", "c"], ["a"], ["b"], ["c"], ["a"], ["d", "b"]]
+    for k, vehicles in enumerate(moved):
+        _append(spark, topic, [_record(10 * k + i, BASE + 60 * k, t, vehicle_id=v, delay_seconds=k) for i, v in enumerate(vehicles)])
+        start_vehicle_positions(stream_retained_topic(spark, scratch), table, f"{scratch}/ck", available_now=True).awaitTermination()
+        latest = {v: j for j, vs in enumerate(moved[: k + 1]) for v in vs}
+        assert {r.vehicle_id: r.delay_seconds for r in positions.read_positions(spark, table).collect()} == latest
+    stored = {int(r.batch): r["count"] for r in spark.read.parquet(table).groupBy("batch").count().collect()}
+    assert stored == {0: 3, 1: 1, 2: 1, 3: 3, 4: 1, 5: 2}
+
+
 def test_live_performance_restart_counts_each_record_once(spark, sf001, scratch):
     from headway.plans.refresh import read_performance
     from headway.streaming.jobs import start_live_performance
