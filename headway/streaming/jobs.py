@@ -178,12 +178,16 @@ def vehicle_last_position(spark: SparkSession, root: str) -> DataFrame:
     return positions.read_positions(spark, f"{base}/table")
 
 
-def detect_route_disruptions(spark: SparkSession, root: str) -> DataFrame:
-    """Disruption alerts over a retained topic table, every window closed.
+def detect_route_disruptions(spark: SparkSession, root: str, min_obs: int = 5, threshold: float = 0.5) -> DataFrame:
+    """Disruption alerts of a retained topic table, streamed to its end.
 
-    Equals what :func:`headway.streaming.disruptions.start_disruption_alerts`
-    emits once the stream has moved past every window's deadline.
+    Windows that the last records leave open are closed from the stream's state, as
+    nothing can follow in an ended table.
     """
-    from headway.sources.tables import telemetry_records
-
-    return disruptions.disruption_windows(telemetry_records(spark, root))
+    base = fresh_dir(spark, "disruptions")
+    table, checkpoint = f"{base}/alerts", f"{base}/_checkpoint"
+    disruptions.start_disruption_alerts(
+        stream_retained_topic(spark, root), table, checkpoint, min_obs, threshold, available_now=True
+    ).awaitTermination()
+    emitted = spark.read.schema(disruptions.ALERT_SCHEMA).parquet(table)
+    return emitted.unionByName(disruptions.open_window_alerts(spark, checkpoint, min_obs, threshold))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from headway.plans import compaction
+from headway.sources.tables import telemetry_records
 from headway.sources.topic import stream_retained_topic
 from headway.streaming import disruptions, positions
-from headway.streaming.jobs import read_raw_lake, start_raw_ingest, start_vehicle_positions
+from headway.streaming.jobs import detect_route_disruptions, read_raw_lake, start_raw_ingest, start_vehicle_positions
 from tests.builders import RECORD, payload
 
 BASE = 1704096000  # 2024-01-01 08:00:00 UTC, start of a quarter-hour window
@@ -144,3 +147,20 @@ def test_the_streamed_lake_compacts_to_the_same_rows(spark, sf001, scratch):
     compaction.compact(source, f"{scratch}/compact")
     compact = compaction.read_compacted_lake(spark, f"{scratch}/compact")
     assert compact.exceptAll(source).count() == 0 and source.exceptAll(compact).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_alerts_streamed_to_the_end_equal_the_whole_table(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    streamed = detect_route_disruptions(spark, root, min_obs=2)
+    whole = disruptions.disruption_windows(telemetry_records(spark, root), min_obs=2)
+    assert streamed.columns == whole.columns and whole.count() > 5
+    assert streamed.exceptAll(whole).count() == whole.exceptAll(streamed).count() == 0
+
+
+def test_a_window_still_open_at_the_end_alerts_once(spark, scratch):
+    topic = f"{scratch}/telemetry_messages.parquet"
+    t = dt.datetime(2024, 1, 1, 9, 0)
+    _append(spark, topic, [_record(i, BASE, t, vehicle_id="v", route_id="r", delay_seconds=900) for i in range(6)])
+    [alert] = detect_route_disruptions(spark, scratch).collect()
+    assert (alert.route_id, alert.observations, alert.severe) == ("r", 6, 6)
