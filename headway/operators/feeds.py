@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions import feedtext
@@ -235,19 +235,14 @@ def weekday_name(day) -> F.Column:
     return F.lower(F.date_format(day, "EEEE"))
 
 
-def _runs_on(cal: DataFrame, day_col: str) -> F.Column:
-    """Calendar row runs on the date in ``day_col``: inside its validity and flagged that weekday."""
-    dow = F.dayofweek(F.col(day_col))  # 1 = Sunday ... 7 = Saturday
-    flag = F.when(dow == 1, F.col("sunday"))
+def _runs_on(cal: DataFrame | Column, day: Column) -> Column:
+    """Calendar row ``cal`` runs on ``day``: inside its validity and flagged that weekday."""
+    dow = F.dayofweek(day)  # 1 = Sunday ... 7 = Saturday
+    flag = F.when(dow == 1, cal["sunday"])
     for i, name in enumerate(WEEKDAYS[:-1], start=2):
-        flag = flag.when(dow == i, F.col(name))
-    return (
-        F.col("start_date").isNotNull()
-        & F.col("end_date").isNotNull()
-        & (F.col("start_date") <= F.col(day_col))
-        & (F.col(day_col) <= F.col("end_date"))
-        & F.coalesce(flag, F.lit(False))
-    )
+        flag = flag.when(dow == i, cal[name])
+    start, end = cal["start_date"], cal["end_date"]
+    return start.isNotNull() & end.isNotNull() & (start <= day) & (day <= end) & F.coalesce(flag, F.lit(False))
 
 
 def active_services(landed: DataFrame, snapshot_date, service_day) -> DataFrame:
@@ -256,7 +251,7 @@ def active_services(landed: DataFrame, snapshot_date, service_day) -> DataFrame:
         "_day", F.lit(service_day).cast("date")
     )
     return (
-        cal.where(_runs_on(cal, "_day"))
+        cal.where(_runs_on(cal, F.col("_day")))
         .select("service_id", weekday_name(F.col("_day")).alias("weekday"))
         .distinct()
     )
@@ -267,7 +262,15 @@ def service_days(landed: DataFrame, snapshot_date, from_day, to_day) -> DataFram
     cal = curate(landed, "calendar.txt", snapshot_date, typed=True)
     days = F.sequence(F.lit(from_day).cast("date"), F.lit(to_day).cast("date"))
     expanded = cal.withColumn("service_day", F.explode(days))
-    return expanded.where(_runs_on(expanded, "service_day")).select("service_id", "service_day").distinct()
+    return expanded.where(_runs_on(expanded, F.col("service_day"))).select("service_id", "service_day").distinct()
+
+
+def running_on(df: DataFrame, day_col: str, landed: DataFrame, snapshot_date) -> DataFrame:
+    """Rows of ``df`` whose ``service_id`` runs on the date in ``day_col``; repeated calendar rows count once."""
+    flags = ["start_date", "end_date", *WEEKDAYS]
+    cal = curate(landed, "calendar.txt", snapshot_date, typed=True).select("service_id", *flags)
+    services = cal.groupBy("service_id").agg(F.collect_set(F.struct(*flags)).alias("_rows"))
+    return df.join(services, "service_id").where(F.exists("_rows", lambda row: _runs_on(row, F.col(day_col)))).drop("_rows")
 
 
 def scheduled_trips_per_route_day(landed: DataFrame, snapshot_date, from_day, to_day) -> DataFrame:

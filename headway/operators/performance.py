@@ -54,6 +54,31 @@ def measures(weight: str | None = None) -> list[Column]:
     ]
 
 
+_MEANS = ("delay_seconds", "speed_kmh", "occupancy")
+
+
+def _sums() -> list[Column]:
+    """Row counts and sums that :func:`_measures_of_sums` can add up over any coarser grouping."""
+    return [
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(delays.on_time_flag("delay_seconds")).alias("_on_time"),
+        F.sum(delays.severe_flag("delay_seconds")).alias("_severe"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in _MEANS],
+        *[F.count(c).alias(f"_n_{c}") for c in _MEANS],
+    ]
+
+
+def _measures_of_sums() -> list[Column]:
+    """The six performance measures from the columns of :func:`_sums`."""
+    rows = F.sum("_rows")
+    return [
+        rows.alias("total_observations"),
+        *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}")).alias(f"avg_{c}") for c in _MEANS],
+        (F.sum("_on_time") / rows).alias("pct_on_time"),
+        (F.sum("_severe") / rows).alias("pct_severe_delay"),
+    ]
+
+
 def hour_index(ts: Column | str, tz: str = "UTC") -> Column:
     """Whole hours since 1970-01-01 of the wall-clock reading of ``ts`` in ``tz``."""
     return F.floor(timekeys.wall_clock_micros(ts, tz) / _MICROS_PER_HOUR)
@@ -98,12 +123,18 @@ def route_day_performance(facts: DataFrame) -> DataFrame:
 
 
 def network_hour_performance(facts: DataFrame) -> DataFrame:
-    """System-wide measures per stored service_date and hour, with routes and vehicles reporting."""
-    return facts.groupBy("service_date", "service_hour").agg(
-        F.count(F.lit(1)).alias("total_observations"),
+    """System-wide measures per stored service_date and hour, with routes and vehicles reporting.
+
+    Facts are first summed per vehicle and route, so the distinct counts, which
+    copy their input rows, copy those few sums only.
+    """
+    hour = ["service_date", "service_hour"]
+    total, *others = _measures_of_sums()
+    return facts.groupBy(*hour, "route_id", "vehicle_id").agg(*_sums()).groupBy(*hour).agg(
+        total,
         F.count_distinct("route_id").alias("routes"),
         F.count_distinct("vehicle_id").alias("vehicles"),
-        *measures()[1:],
+        *others,
     )
 
 
@@ -123,10 +154,11 @@ def hour_of_day_profile(facts: DataFrame) -> DataFrame:
 def performance_rollup(facts: DataFrame) -> DataFrame:
     """Route-hour, route-day and network-day measures in one grouping-sets pass.
 
-    ``level`` names the grouping, so a NULL key that is a real group is told
+    The grouping sets copy the sums of each route-hour, not the facts.  ``level`` names the grouping, so a NULL key that is a real group is told
     apart from a rolled-up one.
     """
-    grouped = facts.groupingSets(
+    hours = facts.groupBy("route_id", "service_date", "service_hour").agg(*_sums())
+    grouped = hours.groupingSets(
         [
             ["route_id", "service_date", "service_hour"],
             ["route_id", "service_date"],
@@ -135,7 +167,7 @@ def performance_rollup(facts: DataFrame) -> DataFrame:
         "route_id",
         "service_date",
         "service_hour",
-    ).agg(*measures(), F.grouping_id().alias("_gid"))
+    ).agg(*_measures_of_sums(), F.grouping_id().alias("_gid"))
     level = (
         F.when(F.col("_gid") == 0, F.lit("route_hour"))
         .when(F.col("_gid") == 1, F.lit("route_day"))

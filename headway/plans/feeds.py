@@ -240,7 +240,8 @@ def delay_per_trip(spark: SparkSession, root: str, snapshot_date=None) -> DataFr
     runs (per the snapshot's calendar).  Weekday and weekend trips of a route
     therefore differ, while trips sharing route and service share figures.
     Facts are first reduced to one row per route and date, and trips to
-    distinct (route, service) pairs, so every join works on small tables.
+    distinct (route, service) pairs, so every join works on small tables, and
+    only days with facts are held against the calendar.
     """
     from headway.sources.tables import delay_facts
 
@@ -256,19 +257,11 @@ def delay_per_trip(spark: SparkSession, root: str, snapshot_date=None) -> DataFr
         F.sum(delays.on_time_flag("delay_seconds")).alias("_on_time"),
         F.sum(delays.severe_flag("delay_seconds")).alias("_severe"),
     )
-    # The facts' date range bounds the service days to expand (one row).
-    first_day, last_day = facts.agg(F.min("service_date"), F.max("service_date")).first()
-    if first_day is None:
-        first_day = last_day = day  # no dated facts: every trip gets zero observations
     trips = feeds.curate(landed, "trips.txt", day)
     pairs = trips.select("route_id", "service_id").where(F.col("route_id").isNotNull()).distinct()
-    running = pairs.join(
-        feeds.service_days(landed, day, first_day, last_day).withColumnRenamed("service_day", "service_date"),
-        "service_id",
-    )
+    running = feeds.running_on(pairs.join(route_days, "route_id"), "service_date", landed, day)
     per_pair = (
-        running.join(route_days, ["route_id", "service_date"])
-        .groupBy("route_id", "service_id")
+        running.groupBy("route_id", "service_id")
         .agg(
             F.count(F.lit(1)).alias("days_observed"),
             F.sum("_n").alias("observations"),
