@@ -142,6 +142,19 @@ def test_an_unrelated_source_does_not_remove_a_context(spark):
     assert clean[12] == "write to: <EMAIL>"
 
 
+def test_a_sure_context_finds_names_and_short_ids(spark):
+    # Addresses, names and ids are made up.
+    logins = [f"my login: user{i}@example.org thanks" for i in range(60)]
+    unseen = ["my login: jsmith thanks", "my login: (A7K2), thanks", "Login: Żółw"]
+    clean = ["my login: today", *["come today or write to jane at noon"] * 5, *[f"write to: w{i}@example.org" for i in range(20)],
+             *[f"write to: {w} soon" for w in WORDS], "", None]
+    rows = [(i, t, None, None, None, None) for i, t in enumerate(logins + unseen + clean)]
+    masked = {r.doc_id: r.text for r in personal.without_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [masked[60 + i] for i in range(3)] == ["my login: <EMAIL> thanks", "my login: (<EMAIL>), thanks", "Login: <EMAIL>"]
+    for i, t, *_ in rows[63:]:
+        assert masked[i] == (t if t is None else re.sub(r"w\d+@example.org", "<EMAIL>", t))
+
+
 def test_masking_keeps_other_columns(spark, docs):
     clean = personal.without_personal_data(docs)
     assert clean.columns == docs.columns
