@@ -123,18 +123,12 @@ def route_day_performance(facts: DataFrame) -> DataFrame:
 
 
 def network_hour_performance(facts: DataFrame) -> DataFrame:
-    """System-wide measures per stored service_date and hour, with routes and vehicles reporting.
-
-    Facts are first summed per vehicle and route, so the distinct counts, which
-    copy their input rows, copy those few sums only.
-    """
-    hour = ["service_date", "service_hour"]
-    total, *others = _measures_of_sums()
-    return facts.groupBy(*hour, "route_id", "vehicle_id").agg(*_sums()).groupBy(*hour).agg(
-        total,
+    """System-wide measures per stored service_date and hour, with routes and vehicles reporting."""
+    return facts.groupBy("service_date", "service_hour").agg(
+        F.count(F.lit(1)).alias("total_observations"),
         F.count_distinct("route_id").alias("routes"),
         F.count_distinct("vehicle_id").alias("vehicles"),
-        *others,
+        *measures()[1:],
     )
 
 
