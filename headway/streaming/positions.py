@@ -41,8 +41,9 @@ def add_positions(changed: DataFrame, table: str, batch: int) -> None:
     if batch and batch % WHOLE_EVERY == 0:
         before = read_positions(changed.sparkSession, table, before=batch).withColumn("batch", F.lit(0))
         rows = _last_rows(before.unionByName(rows.withColumn("batch", F.lit(1))))
-    # One file, which appears at once; the fleet bounds its size.
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch}")
+    # One file, which appears at once; the fleet bounds its size.  Only the writing is left
+    # to one task: with coalesce it would update every partition of the state, too.
+    rows.repartition(1).write.mode("overwrite").parquet(f"{table}/batch={batch}")
 
 
 def latest_positions(records: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from headway.plans import compaction
 from headway.sources.tables import telemetry_records
@@ -101,6 +103,16 @@ def test_a_trigger_stores_only_the_vehicles_it_changed(spark, scratch, monkeypat
     assert stored == {0: 3, 1: 1, 2: 1, 3: 3, 4: 1, 5: 2}
 
 
+def test_one_task_writes_positions_but_others_compute_them(spark, scratch):
+    task = F.udf(lambda _: str(TaskContext.get().taskAttemptId()))
+    rest = [F.lit(0).alias(c) for c in positions.POSITION_COLUMNS[2:]]
+    changed = spark.range(0, 8, 1, 4).select(F.col("id").cast("string").alias("vehicle_id"), task("id").alias("route_id"), *rest)
+    positions.add_positions(changed, f"{scratch}/table", 0)
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert stored.select("route_id").distinct().count() == 4
+    assert len(stored.inputFiles()) == 1
+
+
 def test_live_performance_restart_counts_each_record_once(spark, sf001, scratch):
     from headway.plans.refresh import read_performance
     from headway.streaming.jobs import start_live_performance
