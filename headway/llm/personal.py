@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.storage import documents_table, written
+from headway.llm.textarrays import slices
 
 FORMATS = ("email", "ip", "card", "phone")
 KINDS = (*FORMATS, "key")
@@ -152,11 +153,16 @@ def _keys(text: str, spans: list[Span]) -> list[Span]:
     return [(4, a, b) for a, b in _free(text, spans) if _KEY.fullmatch(text, a, b)]
 
 
+def _each(texts: pa.Array) -> Iterator[str]:
+    """The values one by one, as a batch of long texts would take much memory as a list."""
+    return (t.as_py() for t in texts)
+
+
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each context of each seed and each other word with a digit."""
     for batch in batches:
         rows = set()
-        for text in batch.column(0).to_pylist():
+        for text in _each(batch.column(0)):
             spans = formatted(text)
             spans += _keys(text, spans)
             found = [(KINDS[k], a, b) for k, a, b in spans] + [(None, a, b) for a, b in _free(text, spans)]
@@ -220,7 +226,7 @@ def learned_names(docs: DataFrame, contexts: DataFrame, text: str = "text", prec
     def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = Counter()
-            for t in batch.column(0).to_pylist() if ends else ():
+            for t in _each(batch.column(0)) if ends else ():
                 for a, b in _plain(t, _all_formatted(t), ends):
                     seen.update((context, t[a:b]) for context in _contexts(t, a) if context in ends)
             keys = list(zip(*seen)) or [(), ()]
@@ -240,7 +246,7 @@ def learned_names(docs: DataFrame, contexts: DataFrame, text: str = "text", prec
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = Counter()
-            for t in batch.column(0).to_pylist():
+            for t in _each(batch.column(0)):
                 for word, n in Counter(t.split()).items():
                     if (core := word.strip(_EDGE)) in words:
                         seen[core] += n
@@ -293,7 +299,7 @@ def _with_spans(docs: DataFrame, text: str, schema: str, result: Callable[[str,
         """A row for each context of a text's words that have no known format; ``word`` is empty if they look like an identifier."""
         for batch in batches:
             rows = set()
-            for text_id, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for text_id, t in zip(batch.column(0).to_pylist(), _each(batch.column(1))):
                 spans = _all_formatted(t)
                 rows.update((text_id, context, "") for kind, a, _ in spans if kind < 0 for context in _contexts(t, a))
                 rows.update((text_id, context, t[a:b]) for a, b in _plain(t, spans, ends) for context in _contexts(t, a))
@@ -305,22 +311,27 @@ def _with_spans(docs: DataFrame, text: str, schema: str, result: Callable[[str,
     learned = contexts.select("context", F.lit("").alias("word"), "kind").union(named)
     heard = docs.select(F.xxhash64(whole).alias("text_id"), whole.alias("text")).mapInArrow(announced, "text_id long, context string, word string")
     heard = heard.join(learned, ["context", "word"]).groupBy("text_id").agg(F.collect_set(F.struct("context", "word", "kind")).alias("contexts"))
-    df = docs.select(F.struct("*").alias("row"), whole.alias("text"), F.xxhash64(whole).alias("text_id"))
-    df = df.join(written(heard, "announced"), "text_id", "left").select("row", "text", "contexts")
+    df = docs.select(F.struct("*").alias("row"), F.xxhash64(whole).alias("text_id"))
+    df = df.join(written(heard, "announced"), "text_id", "left").select("row", "contexts")
     names = [part.split()[0] for part in schema.split(", ")]
     full = df.select("row").schema
     for part in schema.split(", "):
         full = full.add(*part.split())
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            columns = [*batch.columns, batch.column(0).field(text).fill_null("")]
+            yield from slices(pa.RecordBatch.from_arrays(columns, ["row", "contexts", "text"]), "text")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
             rows = []
-            for t, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for t, found in zip(_each(part.column("text")), part.column("contexts").to_pylist()):
                 known = {c["context"]: c["kind"] for c in found or () if not c["word"]}
                 rows.append(result(t, *spans_of(t, known, {(c["context"], c["word"]): c["kind"] for c in found or () if c["word"]})))
             columns = [pa.array(c) for c in zip(*rows)]
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", *names])
+                yield pa.RecordBatch.from_arrays([part.column("row"), *columns], ["row", *names])
 
     return df.mapInArrow(find, full)
 

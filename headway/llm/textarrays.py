@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 4_000_000
+# A slice takes up to sixty times its size while it is worked on.
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from headway.llm import groups, neardup, passages, warc
+from headway.llm import groups, neardup, passages, personal, warc
 from headway.llm.groups import buckets, components, grouped, overlap, shareable
 from headway.llm.textarrays import Words, mix
 
@@ -90,6 +91,25 @@ def test_passages_of_little_over_fifty_words_are_found_and_short_phrases_are_not
     assert all(len(found[i].passages) == 1 for i in range(1200))
 
 
+@pytest.mark.parametrize("work, most", [
+    (neardup._signed, 80_000_000),
+    (lambda batches: passages._cut(batches, 0.8), 80_000_000),
+    (personal._sightings, 1_000_000),
+], ids=["signatures", "paragraphs", "contexts"])
+def test_memory_does_not_grow_with_a_batch(work, most):
+    text = " ".join(prose(random.Random(3), 2000))
+    batch = pa.table({"text": [f"{i} {text}" for i in range(400)]}).to_batches()[0]
+    if work is not personal._sightings:
+        ids = pa.array(range(batch.num_rows))
+        batch = pa.RecordBatch.from_arrays([ids, ids, batch.column(0)], ["id", "text_id", "text"])
+    tracemalloc.start()
+    for _ in work(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < most
+
+
 def test_similar_paragraphs_share_a_key():
     rng, met = random.Random(9), 0
     for _ in range(1000):
