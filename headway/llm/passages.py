@@ -152,7 +152,8 @@ def repeated_paragraphs(docs: DataFrame, text: str = "text", similarity: float =
     column = F.col(f"`{text}`")
     texts = docs.where(column.isNotNull()).select(F.xxhash64(column).alias("text_id"), column.alias("text"))
     places = ", ".join(["text_id long, id long, start int, end int, low int, high int", *[f"{k} long" for k in KEYS]])
-    cut = written(texts.mapInArrow(lambda batches: _cut(batches, similarity), places), "paragraphs")
+    # Most paragraphs meet no other, so they are cut twice, for the ranges and for the sort, and not stored.
+    cut = texts.mapInArrow(lambda batches: _cut(batches, similarity), places)
     keyed = cut.select(F.explode(F.array_compact(F.array(*KEYS))).alias("key"), "id", "text_id", "start", "end", "low", "high")
     order = ["key", "id", "text_id", "start"]
     keyed = keyed.repartitionByRange(*order).sortWithinPartitions(*order)

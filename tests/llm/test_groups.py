@@ -6,6 +6,7 @@ import hashlib
 import random
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from headway.llm import groups, neardup, passages, personal, warc
 from headway.llm.groups import buckets, components, grouped, overlap, shareable
 from headway.llm.textarrays import Words, mix
+from headway.session import shared_dir
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("ra", "ven", "dol", "shi", "pu", "gan", "t", "wex")]
 DOCS = "doc_id long, text string, `group` string, place int"
@@ -91,6 +93,15 @@ def test_passages_of_little_over_fifty_words_are_found_and_short_phrases_are_not
     assert all(len(found[i].passages) == 1 for i in range(1200))
 
 
+def test_paragraphs_that_meet_no_other_are_not_stored(spark):
+    rng, shared = random.Random(11), Path(shared_dir(spark).removeprefix("file:"))
+    texts = [" ".join(prose(rng, 400)) for _ in range(1500)]
+    before = set(shared.iterdir())
+    assert passages.repeated_paragraphs(spark.createDataFrame([(t,) for t in texts], "text string")).count() == 0
+    stored = sum(f.stat().st_size for d in set(shared.iterdir()) - before for f in d.rglob("*.parquet"))
+    assert stored < sum(map(len, texts)) / 5
+
+
 @pytest.mark.parametrize("work, most", [
     (neardup._signed, 80_000_000),
     (lambda batches: passages._cut(batches, 0.8), 80_000_000),
